@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from changefeed.functions.decode import decode_messages
 from changefeed.operators.metrics import METRIC_COLUMNS, window_metrics
+from changefeed.schemas import METRICS_SCHEMA
 
 
 def stream_window_metrics(
@@ -39,4 +41,6 @@ def start_metrics_sink(
 
 
 def read_metrics_table(spark, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*METRIC_COLUMNS)
+    """The appended windows (an empty table when no window has closed yet)."""
+    schema = T.StructType([*METRICS_SCHEMA.fields, T.StructField("window_day", T.DateType())])
+    return spark.read.schema(schema).parquet(table_dir).select(*METRIC_COLUMNS)
