@@ -64,7 +64,10 @@ def decode_messages(
 
     ``raw_time_col`` optionally keeps the event-time text as sent.
     """
-    parsed = parse_wire(F.col(value_col), schema).alias("_wire")
+    # The parse sits behind a one-element explode: filters on decoded fields
+    # cannot be pushed below a generator, so each body is parsed once instead
+    # of once more per field a later filter tests.
+    parsed = F.explode(F.array(parse_wire(F.col(value_col), schema))).alias("_wire")
     fields = [name for name in schema.fieldNames()]
     cols = [F.col(c) for c in keep]
     for name in fields:

@@ -18,9 +18,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_for_decoding(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it plans too few tasks.
+
+    JSON decoding costs far more than the scan, so a table landed as one
+    large row group would otherwise be decoded by a single task.  A scan that
+    already plans at least one task per core (any table of many files) is
+    left alone and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed copy of the ``orders_raw`` topic."""
-    return read_table(spark, data_dir, "orders_raw")
+    """The landed copy of the ``orders_raw`` topic, ready for parallel decoding."""
+    return spread_for_decoding(read_table(spark, data_dir, "orders_raw"))
 
 
 def decoded_messages(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
