@@ -13,6 +13,18 @@ from changefeed.sources.tables import event_log, raw_messages, read_table
 CONTENT = ("event_id", "op", "order_id", "user_id", "amount", "status", "event_time")
 
 
+# DuckDB statement of the stream progress report, as a cross-check.
+CONSUMER_LAG_BY_PARTITION_SQL = """
+WITH q AS (SELECT DISTINCT query_name FROM stream_checkpoints),
+     p AS (SELECT kafka_partition, max(kafka_offset) + 1 AS latest_offset FROM orders_raw GROUP BY kafka_partition),
+     c AS (SELECT query_name, kafka_partition, max(end_offset) FILTER (WHERE committed) AS committed_offset,
+                  count(DISTINCT batch_id) FILTER (WHERE NOT committed) AS uncommitted_batches
+           FROM stream_checkpoints GROUP BY query_name, kafka_partition)
+SELECT q.query_name, p.kafka_partition, c.committed_offset, p.latest_offset,
+       p.latest_offset - coalesce(c.committed_offset, 0) AS lag, coalesce(c.uncommitted_batches, 0) AS uncommitted_batches
+FROM q CROSS JOIN p LEFT JOIN c ON c.query_name = q.query_name AND c.kafka_partition = p.kafka_partition
+"""
+
 def encode_messages(log: DataFrame, key: str = "order_id") -> DataFrame:
     """Keyed JSON messages, one per log row; the key is the order id as text."""
     value = event_message_json(*[F.col(c) for c in WIRE_FIELDS])

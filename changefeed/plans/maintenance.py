@@ -11,6 +11,25 @@ from changefeed.sources.compaction import compact_table, written_file_stats
 from changefeed.sources.tables import read_table, table_path
 
 
+# DuckDB statements of the listing reports, as cross-checks.
+FILE_STATS_SQL = """
+SELECT table_name, count(*) AS file_count, sum(record_count) AS total_rows, sum(file_size_in_bytes) AS total_bytes
+FROM lake_files GROUP BY table_name
+"""
+
+COMPACTION_PLAN_SQL = """
+SELECT table_name, partition_day, count(*) AS candidate_files, sum(record_count) AS candidate_rows,
+       sum(file_size_in_bytes) AS candidate_bytes, CAST(ceil(sum(file_size_in_bytes) / 536870912) AS BIGINT) AS planned_files
+FROM lake_files WHERE content = 0 AND file_size_in_bytes < 536870912 * 0.75
+GROUP BY table_name, partition_day HAVING count(*) >= 2
+"""
+
+METRICS_PARTITION_FILES_SQL = """
+SELECT partition_day, count(*) AS files, count(*) FILTER (WHERE record_count = 0) AS empty_files,
+       sum(record_count) AS rows, sum(file_size_in_bytes) AS bytes, sum(file_size_in_bytes) / count(*) AS mean_file_bytes
+FROM lake_files WHERE table_name = 'orders_status_metrics_5m' GROUP BY partition_day
+"""
+
 def file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """File count, rows and bytes per lake table from its file listing."""
     use_utc(spark)

@@ -19,6 +19,51 @@ PICK_COLUMNS = ("order_id", "event_id", "op", "user_id", "amount", "status", "ev
 STATE_OUT = ("order_id", "user_id", "amount", "status", "event_time", "last_event_id")
 
 
+# DuckDB statements of the state-table reports, as cross-checks.
+CURRENT_STATUS_SUMMARY_SQL = """
+SELECT status, count(*) AS orders, sum(amount) AS total_amount,
+       min(event_time) AS oldest_event_time, max(event_time) AS newest_event_time
+FROM orders_current WHERE order_id IS NOT NULL GROUP BY status
+"""
+
+CURRENT_KEY_CHECK_SQL = """
+SELECT order_id, count(*) AS rows FROM orders_current GROUP BY order_id
+HAVING order_id IS NULL OR count(*) > 1
+"""
+
+CHECK_CURRENT_NOT_EMPTY_SQL = """
+SELECT count(*) AS row_count, count(*) > 0 AS passed FROM orders_current
+"""
+
+USER_ORDER_SUMMARY_SQL = """
+SELECT user_id, count(*) AS orders, sum(amount) AS total_amount,
+       count(*) FILTER (WHERE status = 'DELIVERED') AS delivered,
+       count(*) FILTER (WHERE status = 'CANCELLED') AS cancelled, max(event_time) AS last_event_time
+FROM orders_current WHERE order_id IS NOT NULL GROUP BY user_id
+"""
+
+STUCK_ORDERS_SQL = """
+SELECT order_id, status, event_time,
+       epoch_us(TIMESTAMPTZ '2026-05-20 00:00:00+00' - event_time) / 3600000000.0 AS age_hours
+FROM orders_current
+WHERE order_id IS NOT NULL AND event_time IS NOT NULL AND status IN ('CREATED', 'PAID', 'SHIPPING')
+  AND event_time < TIMESTAMPTZ '2026-05-17 00:00:00+00'
+"""
+
+DUPLICATE_LOG_EVENTS_SQL = """
+SELECT event_id, count(*) AS rows, count(DISTINCT ingest_time) AS ingest_batches,
+       count(DISTINCT (op, order_id, user_id, amount, status, event_time)) = 1 AS same_content
+FROM orders_bronze WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) >= 2
+"""
+
+STATE_FROM_LOG_SQL = """
+SELECT order_id, user_id, amount, status, event_time, event_id AS last_event_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id
+                               ORDER BY event_time DESC NULLS LAST, event_id DESC) AS rn
+  FROM orders_bronze WHERE event_id IS NOT NULL AND order_id IS NOT NULL AND op IS NOT NULL)
+WHERE rn = 1 AND op <> 'd'
+"""
+
 def _valid_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_events(event_log(spark, data_dir))
 
