@@ -241,7 +241,10 @@ def _history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's status timeline from the log, oldest first (null times last)."""
+    """Each order's status timeline from the log, oldest first (null times last).
+
+    Rows tied on event time and event id are ordered by status, null first.
+    """
     use_utc(spark)
     rows = _history_rows(spark, data_dir)
     entry = F.struct(

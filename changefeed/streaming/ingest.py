@@ -41,7 +41,11 @@ class BatchTiming:
     bronze_append_sec: float
     merge_sec: float
     total_sec: float
-    tag: object = None
+
+
+# The broadcast merge saves a shuffle of the state but costs an extra scan of
+# it and a few broadcast jobs; it pays off only once the state is large.
+BROADCAST_MIN_STATE_ROWS = 5_000_000
 
 
 @dataclass
@@ -57,9 +61,10 @@ class IngestBatch:
     timings: list[BatchTiming] = field(default_factory=list)
     count_changes: bool = False
 
-    def __call__(self, batch: DataFrame, batch_id: int, tag: object = None) -> None:
+    def __call__(self, batch: DataFrame, batch_id: int, rows_hint: int | None = None) -> None:
+        """Process one batch; ``rows_hint`` (a known row count) skips the emptiness probe."""
         start = time.perf_counter()
-        if batch.isEmpty():
+        if rows_hint == 0 or (rows_hint is None and batch.isEmpty()):
             return
         batch = batch.persist()
         try:
@@ -67,13 +72,14 @@ class IngestBatch:
             append_log(batch, self.log_dir, batch_id)
             t1 = time.perf_counter()
             t2 = time.perf_counter()
-            chosen = latest_per_key(batch.select(*WIRE_FIELDS)).persist()
-            small = chosen.count() <= BROADCAST_CHANGES_LIMIT
+            chosen = latest_per_key(batch.select(*WIRE_FIELDS))
+            # One change per key, so the batch's row count bounds the changes.
+            bound = rows_hint if rows_hint is not None else batch.count()
+            broadcast = bound <= BROADCAST_CHANGES_LIMIT and self.store.rows(batch_id) >= BROADCAST_MIN_STATE_ROWS
             state = self.store.read(below=batch_id)
             if state is None:
                 state = batch.sparkSession.createDataFrame([], STATE_SCHEMA)
-            self.store.write(apply_changes(state, chosen, broadcast_changes=small), batch_id)
-            chosen.unpersist()
+            self.store.write(apply_changes(state, chosen, broadcast_changes=broadcast), batch_id)
             t3 = time.perf_counter()
             if self.count_changes:
                 sizes = batch.agg(F.count("*").alias("n"), F.count_distinct("order_id").alias("k")).first()
@@ -81,7 +87,7 @@ class IngestBatch:
             else:
                 valid_rows, changes = -1, -1
             self.timings.append(
-                BatchTiming(batch_id, valid_rows, changes, t1 - t0, t3 - t2, time.perf_counter() - start, tag)
+                BatchTiming(batch_id, valid_rows, changes, t1 - t0, t3 - t2, time.perf_counter() - start)
             )
         finally:
             batch.unpersist()
