@@ -60,8 +60,17 @@ def log_retried_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = a.join(b, ["rows", "h1", "h2"]).filter(
         F.col("original_ingest_time") < F.col("retry_ingest_time")
     ).select("original_ingest_time", "retry_ingest_time", "rows")
-    counted = log.groupBy("ingest_time", *CONTENT).agg(F.count("*").alias("n"))
     pairs = candidates.select("original_ingest_time", "retry_ingest_time")
+    # Only batches in a candidate pair need the exact comparison, so the full
+    # log is never grouped by content.
+    in_pairs = pairs.select(F.col("original_ingest_time").alias("ingest_time")).union(
+        pairs.select(F.col("retry_ingest_time").alias("ingest_time"))
+    ).distinct()
+    counted = (
+        log.join(in_pairs, "ingest_time", "left_semi")
+        .groupBy("ingest_time", *CONTENT)
+        .agg(F.count("*").alias("n"))
+    )
 
     def side(prefix: str, time_col: str) -> DataFrame:
         renamed = counted.select(
