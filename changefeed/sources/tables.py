@@ -62,3 +62,42 @@ def event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "orders_current")
+
+
+# Table definitions of the lake: event log, state table and day-partitioned metrics.
+TABLE_DDL = {
+    "orders_bronze": (
+        "event_id STRING, op STRING, order_id BIGINT, user_id STRING, amount BIGINT, status STRING, "
+        "event_time TIMESTAMP, ingest_time TIMESTAMP",
+        None,
+    ),
+    "orders_current": (
+        "order_id BIGINT, user_id STRING, amount BIGINT, status STRING, event_time TIMESTAMP, "
+        "last_event_id STRING, updated_at TIMESTAMP",
+        None,
+    ),
+    "orders_status_metrics_5m": (
+        "window_start TIMESTAMP, window_end TIMESTAMP, status STRING, order_count BIGINT, "
+        "total_amount BIGINT, window_day DATE",
+        "window_day",
+    ),
+}
+
+
+def create_tables(spark: SparkSession, database: str, location: str) -> list[str]:
+    """Create the database and the three lake tables under ``location`` if absent.
+
+    Parquet tables cannot partition by a ``days()`` transform, so the metrics
+    table carries a ``window_day`` column (the date of ``window_start``) as its
+    partition.  Returns the qualified table names.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = []
+    for name, (columns, partition) in TABLE_DDL.items():
+        parted = f" PARTITIONED BY ({partition})" if partition else ""
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet{parted} "
+            f"LOCATION '{location.rstrip('/')}/{name}'"
+        )
+        names.append(f"{database}.{name}")
+    return names

@@ -86,3 +86,13 @@ def test_resume_reads_only_after_saved_offsets(spark, sf0001):
     expected = valid_events(decode_messages(after)).count()
     assert resumed.count() == expected
     assert set(resumed.columns) == set(LOG_COLUMNS)
+
+
+def test_create_tables_is_idempotent(spark):
+    from changefeed.sources.tables import create_tables
+
+    root = tempfile.mkdtemp(prefix="lake-ddl-")
+    names = create_tables(spark, "changefeed_test_lake", root)
+    assert create_tables(spark, "changefeed_test_lake", root) == names
+    assert spark.table("changefeed_test_lake.orders_status_metrics_5m").columns[-1] == "window_day"
+    assert spark.table("changefeed_test_lake.orders_current").count() == 0
