@@ -142,3 +142,14 @@ def test_outcome_labels(spark):
     )
     got = {r["c"]["order_id"]: r["outcome"] for r in merge_outcomes(state, changes).filter("c IS NOT NULL").collect()}
     assert got == {1: "update", 2: "delete", 3: "stale", 4: "null_time", 5: "insert", 6: "unknown_delete"}
+
+
+def test_trace_remembers_last_accepted_delete(spark):
+    stamp = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    state = spark.createDataFrame([(1, "u", 1, "PAID", BASE, "a", stamp)], STATE_SCHEMA)
+    rows = [(0, "d1", "d", 1, "u", 1, "X", BASE + dt.timedelta(minutes=2)),
+            (1, "old", "u", 1, "u", 1, "Y", BASE + dt.timedelta(minutes=1))]
+    trace = replay_trace(state, spark.createDataFrame(rows, CHANGE_SCHEMA), "batch").first()
+    assert trace["result"]["deleted_batch"] == 0
+    assert trace["result"]["deleted_time"].replace(tzinfo=dt.timezone.utc) == BASE + dt.timedelta(minutes=2)
+    assert [r["last_event_id"] for r in trace["result"]["rows"]] == ["old"]
