@@ -9,11 +9,10 @@ out of the box.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -46,9 +45,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder under the checkpoint root for one run of ``job``."""
-    root = checkpoint_root(spark)
-    path = f"{root}/runs/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a fresh folder under the checkpoint root for one run of ``job``.
+
+    Spark creates the folder with the first write, on whatever storage the
+    setting names.
+    """
+    return f"{checkpoint_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet to the shared work folder and read back.
+
+    This cuts the lineage: an executor lost later costs a re-read, not a
+    recomputation.  The copy serves this application only, so it is marked
+    for deletion when the application ends.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    df.write.parquet(path)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
+    return spark.read.schema(df.schema).parquet(path)
