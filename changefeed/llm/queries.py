@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefeed.llm import byte_bpe, class_model, exact_dedup, packing, personal_data, quality, secret_scan, toxicity
+from changefeed.llm import byte_bpe, class_model, exact_dedup, line_dedup, packing, personal_data, quality, secret_scan, toxicity
 from changefeed.llm.text import bucket_of, count_kind, read_documents, spans_as_text
 
 
@@ -82,3 +82,8 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     scored = class_model.score_texts(docs, learn=bucket_of("doc_id", 10) != 0)
     return scored.withColumn("held_out", bucket_of("doc_id", 10) == 0)
+
+
+def lines_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier line of the corpus nearly equals."""
+    return line_dedup.remove_repeated_lines(read_documents(spark, data_dir))
