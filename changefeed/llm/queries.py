@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefeed.llm import byte_bpe, class_model, exact_dedup, line_dedup, packing, personal_data, quality, secret_scan, toxicity
+from changefeed.llm import byte_bpe, class_model, exact_dedup, jaccard, line_dedup, packing, personal_data, quality, secret_scan, toxicity
 from changefeed.llm.text import bucket_of, count_kind, read_documents, spans_as_text
 
 
@@ -87,3 +87,8 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier line of the corpus nearly equals."""
     return line_dedup.remove_repeated_lines(read_documents(spark, data_dir))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document is in, by nine tenths of its three-word shingles."""
+    return jaccard.similar_groups(read_documents(spark, data_dir), width=3, percent=90)

@@ -9,7 +9,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefeed.llm.text import whole_text
@@ -152,3 +152,23 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     """
     find = F.pandas_udf(_find, SPANS)
     return docs.select(F.col(doc_id).alias("doc_id"), find(whole_text(text)).alias("secrets"))
+
+
+def mask_text(text: str) -> str:
+    """``text`` with a mark such as [ACCESS] in place of each secret; spans that overlap share one."""
+    out, at = [], 0
+    for kind, start, end in secret_spans(text):
+        if start >= at:
+            out += [text[at:start], f"[{kind.upper()}]"]
+        at = max(at, end)
+    return "".join([*out, text[at:]])
+
+
+def mask(text: Column) -> Column:
+    """The text with all secrets masked; null stays null."""
+
+    def masked(texts: pd.Series) -> pd.Series:
+        return texts.map(mask_text, na_action="ignore")
+
+    masked.__annotations__ = {"texts": pd.Series, "return": pd.Series}
+    return F.pandas_udf(masked, "string")(text)
