@@ -85,7 +85,7 @@ class Bands:
         There are more segments than a pair can differ in, so a pair of similar
         sets has many in common and not just one.
         """
-        segments = max(self.differing(band) + 1, int(self.starts[band]) // 3)
+        segments = max(self.differing(band) + 1, int(self.starts[band]) // 2)
         place = ((mix(shingles, band + 1) >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
         order = np.argsort(place, kind="stable")
         edges = np.searchsorted(place[order], np.arange(segments, dtype=np.uint64))
@@ -94,22 +94,24 @@ class Bands:
         keys = mix((content[1:] - content[:-1]) ^ mix(np.arange(segments, dtype=np.uint64), band + 1))
         return keys, np.diff(np.append(edges, len(shingles)))
 
-    def index_keys(self, shingles: np.ndarray, common: np.ndarray, cost: np.ndarray) -> np.ndarray:
-        """The signatures under which a set is found, the cheapest that suffice.
+    def index_keys(self, shingles: np.ndarray, common: np.ndarray, cost: np.ndarray) -> tuple[np.ndarray, int]:
+        """The signatures under which a set is found, the cheapest that suffice, and how typical the set is.
 
         Of the segments of a band, similar sets have all but ``differing`` in
         common.  If each set takes its ``differing`` + 1 first signatures in an
         order that depends on the segment's content alone, two such sets share one
         of these.  The order puts common signatures last and full segments first,
-        as unlike texts seldom agree in many shingles.
+        as unlike texts seldom agree in many shingles.  A set is typical if many of
+        its signatures are common, as those of the original of many near copies are.
         """
-        keys = []
+        keys, typical = [], 0
         for band in self.of(len(shingles)):
             found, filled = self.signatures(shingles, band)
             place = np.minimum(np.searchsorted(common, found), max(len(common) - 1, 0))
             price = np.where(common[place] == found, cost[place], 0) if len(common) else np.zeros(len(found))
+            typical += int(np.count_nonzero(price))
             keys.append(found[np.lexsort((found, -filled, price))][: self.differing(band) + 1])
-        return np.unique(np.concatenate(keys))
+        return np.unique(np.concatenate(keys)), typical
 
 
 def _as_pandas_function(function, **kinds):
@@ -134,12 +136,12 @@ def shingle_sets(read: DataFrame, width: int, percent: int, common: DataFrame |
             for text in batch:
                 found = shingler(text)
                 digest = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
-                index = bands.index_keys(found, *shared.value).view(np.int64) if len(found) else []
-                out.append((len(found), digest, index))
-            yield pd.DataFrame(out, columns=["size", "digest", "keys"])
+                index, typical = bands.index_keys(found, *shared.value) if len(found) else (found, 0)
+                out.append((len(found), digest, index.view(np.int64), typical))
+            yield pd.DataFrame(out, columns=["size", "digest", "keys", "typical"])
 
     _as_pandas_function(describe, batches=Iterator[pd.Series], **{"return": Iterator[pd.DataFrame]})
-    udf = F.pandas_udf(describe, "size bigint, digest binary, keys array<bigint>")
+    udf = F.pandas_udf(describe, "size bigint, digest binary, keys array<bigint>, typical int")
     return read.select("id", udf("text").alias("s")).select("id", "s.*")
 
 
@@ -203,7 +205,7 @@ def similar_groups(
     Two documents are linked if at least ``percent`` per cent of all their
     distinct ``width``-word shingles occur in both.  Documents with the same set
     are one class, which joins by its smallest id.  Similar sets share an index
-    key; in each key's group all sets are first compared with the smallest one,
+    key; in each key's group all sets are first compared with the most typical one,
     and then only those that are still in different components with each other.
 
     Returns one row per input row: ``doc_id``, ``n_shingles`` and
@@ -220,9 +222,10 @@ def similar_groups(
     index = (
         sets.join(classes.select(F.col("class").alias("id"), "digest"), ["id", "digest"])
         .dropDuplicates(["id"])
-        .select("id", "size", F.explode("keys").alias("key"))
+        .select("id", "size", "typical", F.explode("keys").alias("key"))
     )
-    groups = index.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    center = F.max_by("id", F.struct("typical", "id"))
+    groups = index.groupBy("key").agg(center.alias("first"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
     shared = staged(index.join(groups.drop("sets"), "key"), "shared-keys")
     stars = staged(
         shared.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), "candidates"
@@ -241,7 +244,8 @@ def similar_groups(
     b = open_keys.select("key", F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("at_b"))
     near = (F.least("size_a", "size_b") * 100 >= percent * F.greatest("size_a", "size_b")) & (F.col("at_a") != F.col("at_b"))
     rest = a.join(b, "key").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
-    rest = staged(rest.join(stars, ["a", "b"], "left_anti"), "candidates")
+    tested = stars.union(stars.select("b", "a"))
+    rest = staged(rest.join(tested, ["a", "b"], "left_anti"), "candidates")
     every = components(links.union(confirmed(rest, texts, width, percent)))
     known = classes.join(every.withColumnRenamed("id", "class"), "class", "left")
     component = known.select("digest", F.coalesce("component", "class").alias("component"))
