@@ -11,7 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from changefeed.schemas import WIRE_FIELDS, WIRE_SCHEMA
 
@@ -24,8 +24,18 @@ EVENT_TIME_PATTERN = (
 
 
 def parse_wire(value: Column, schema: StructType = WIRE_SCHEMA) -> Column:
-    """Parse a message body against a fixed schema (permissive, no inference)."""
-    return F.from_json(value.cast("string"), schema)
+    """Parse a message body against a fixed schema; null unless the whole body is one valid JSON object.
+
+    The parser stops after the first value and so accepts text behind it.  The
+    body is therefore parsed as the first of two list members, and counts only
+    if the second, a known end mark, is found right after it.
+    """
+    body = F.concat(F.lit("["), value.cast("string"), F.lit(',{"_end":true}]'))
+    marked = StructType([*schema.fields, StructField("_end", BooleanType())])
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    members = F.array(F.from_json(body, ArrayType(marked), strict))
+    whole = F.transform(members, lambda m: F.when((F.size(m) == 2) & F.get(m, F.lit(1))["_end"], F.get(m, F.lit(0))))
+    return F.get(whole, F.lit(0))
 
 
 def event_time_from_text(text: Column) -> Column:
@@ -50,7 +60,8 @@ def event_time_from_text(text: Column) -> Column:
 
 def body_is_object(value: Column) -> Column:
     """True when the body is a valid JSON object, false otherwise (never null)."""
-    return F.coalesce(F.json_object_keys(value.cast("string")).isNotNull(), F.lit(False))
+    keys = F.json_object_keys(value.cast("string"))
+    return F.coalesce(keys.isNotNull() & parse_wire(value).isNotNull(), F.lit(False))
 
 
 def decode_messages(

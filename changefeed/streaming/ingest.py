@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from changefeed.functions.decode import decode_messages
 from changefeed.functions.encode import dead_letter_json
 from changefeed.operators.latest import latest_per_key
-from changefeed.operators.merge import BROADCAST_CHANGES_LIMIT, apply_changes
+from changefeed.operators.merge import apply_changes
 from changefeed.operators.validate import invalid_events, valid_events
 from changefeed.schemas import LOG_COLUMNS, STATE_SCHEMA, WIRE_FIELDS
 from changefeed.sources.sinks import StateStore, append_log, folder_has_files
@@ -43,11 +43,6 @@ class BatchTiming:
     total_sec: float
 
 
-# The broadcast merge saves a shuffle of the state but costs an extra scan of
-# it and a few broadcast jobs; it pays off only once the state is large.
-BROADCAST_MIN_STATE_ROWS = 5_000_000
-
-
 @dataclass
 class IngestBatch:
     """``foreachBatch`` handler: append to the log, then merge into state.
@@ -73,13 +68,10 @@ class IngestBatch:
             t1 = time.perf_counter()
             t2 = time.perf_counter()
             chosen = latest_per_key(batch.select(*WIRE_FIELDS))
-            # One change per key, so the batch's row count bounds the changes.
-            bound = rows_hint if rows_hint is not None else batch.count()
-            broadcast = bound <= BROADCAST_CHANGES_LIMIT and self.store.rows(batch_id) >= BROADCAST_MIN_STATE_ROWS
             state = self.store.read(below=batch_id)
             if state is None:
                 state = batch.sparkSession.createDataFrame([], STATE_SCHEMA)
-            self.store.write(apply_changes(state, chosen, broadcast_changes=broadcast), batch_id)
+            self.store.write(apply_changes(state, chosen), batch_id)
             t3 = time.perf_counter()
             if self.count_changes:
                 sizes = batch.agg(F.count("*").alias("n"), F.count_distinct("order_id").alias("k")).first()
@@ -163,8 +155,8 @@ def run_ingest(
 def wait_all(*queries: StreamingQuery) -> None:
     """Wait for every query; stop the others and raise when one fails."""
     try:
-        for q in queries:
-            q.awaitTermination()
+        while any(q.isActive for q in queries) and all(q.exception() is None for q in queries):
+            next(q for q in queries if q.isActive).awaitTermination(1)
     finally:
         failed = [q.exception() for q in queries if q.exception() is not None]
         for q in queries:

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from changefeed.sources.messages import read_message_files
 from changefeed.functions.decode import decode_messages
 from changefeed.operators.validate import invalid_events, valid_events
 from changefeed.plans import decoding
@@ -164,3 +165,37 @@ def test_dead_letter_reasons_always_four(spark, odd_dir):
     rows = {r["reason"]: r["messages"] for r in decoding.dead_letter_reason_counts(spark, odd_dir).collect()}
     assert set(rows) == {"bad_body", "missing_event_id", "missing_order_id", "missing_op"}
     assert all(v >= 0 for v in rows.values())
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        "{'event_id':'e1'}",
+        '{"event_id":"e1","amount":NaN}',
+        '{"event_id":"e1"} tail',
+        '{"event_id":"e1"}{"event_id":"e2"}',
+        '{"event_id":"e1"},{"event_id":"e2"}',
+    ],
+)
+def test_bodies_that_are_not_one_json_object_give_nulls(spark, body):
+    row = decode_messages(spark.createDataFrame([(body,)], "value string"), keep=()).first()
+    assert set(row) == {None}
+
+
+def test_folder_and_file_of_messages_stream_the_same_rows(spark, sf0001, tmp_path):
+    file = f"{sf0001}/orders_raw.parquet"
+    folder = str(tmp_path / "orders_raw.parquet")
+    spark.read.parquet(file).repartition(3).write.parquet(folder)
+    counts = []
+    for k, path in enumerate((file, folder)):
+        out = str(tmp_path / f"out{k}")
+        query = (
+            read_message_files(spark, path)
+            .writeStream.format("parquet")
+            .option("checkpointLocation", str(tmp_path / f"checkpoint{k}"))
+            .trigger(availableNow=True)
+            .start(out)
+        )
+        query.awaitTermination(120)
+        counts.append(spark.read.parquet(out).count())
+    assert counts[0] == counts[1] > 0

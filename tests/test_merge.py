@@ -72,12 +72,11 @@ def test_merge_cases(spark, case, events, merged, rebuilt):
     assert survivors(sequential(spark, rows)) == expect
     changes = spark.createDataFrame(rows, CHANGE_SCHEMA)
     assert survivors(replay_changes(None, changes, "batch")) == expect
-    for broadcast in (False, True):
-        st = spark.createDataFrame([], STATE_SCHEMA)
-        for b in sorted({r[0] for r in rows}):
-            chosen = latest_per_key(changes.filter(F.col("batch") == b).drop("batch"))
-            st = spark.createDataFrame(apply_changes(st, chosen, broadcast_changes=broadcast).collect(), STATE_SCHEMA)
-        assert survivors(st) == expect
+    st = spark.createDataFrame([], STATE_SCHEMA)
+    for b in sorted({r[0] for r in rows}):
+        chosen = latest_per_key(changes.filter(F.col("batch") == b).drop("batch"))
+        st = spark.createDataFrame(apply_changes(st, chosen).collect(), STATE_SCHEMA)
+    assert survivors(st) == expect
     picks = latest_per_key(upsert_events(changes.drop("batch")))
     rebuilt_rows = upsert(spark.createDataFrame([], STATE_SCHEMA), picks)
     assert survivors(rebuilt_rows) == ([] if rebuilt is None else [rebuilt])
