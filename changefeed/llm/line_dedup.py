@@ -83,7 +83,9 @@ def near_repeats(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     texts = staged(
         lines.join(related, ["id", "place"]).select("id", "place", "line").dropDuplicates(["id"]), "related-lines"
     )
-    keyed = texts.select("id", "place", F.inline(variants(F.col("line"), word_count(F.col("line")))))
+    keyed = staged(
+        texts.select("id", "place", F.inline(variants(F.col("line"), word_count(F.col("line"))))), "line-variants"
+    )
     first = keyed.groupBy("rest", "gap").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
     whole = F.min(F.when(F.col("gap") == 0, F.col("first")))
     short = F.min(F.when(F.col("gap") > 0, F.col("first")))
