@@ -153,10 +153,14 @@ def common_signatures(read: DataFrame, width: int, percent: int) -> DataFrame:
     return counts.orderBy(F.desc("cost"), "key").limit(COMMON)
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose sets are similar enough, by comparing all shingles."""
+def compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``pairs`` (``a``, ``b``) with the result of comparing all their shingles.
 
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
+    ``similar`` tells whether the sets are similar enough, ``size`` is that of
+    ``b``, and ``differing`` holds the shingles that only one of them has.
+    """
+
+    def compare(left: pd.Series, right: pd.Series) -> pd.DataFrame:
         shingler = Shingler(width)
         last: dict[str, np.ndarray] = {}
         out = []
@@ -164,15 +168,72 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
             if a not in last:
                 last = {a: shingler(a)}
             x, y = last[a], shingler(b)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pd.Series(out, dtype=bool)
+            differing = np.setxor1d(x, y, assume_unique=True)
+            similar = (100 + percent) * len(differing) <= (100 - percent) * (len(x) + len(y))
+            out.append((similar, len(y), differing.view(np.int64)))
+        return pd.DataFrame(out, columns=["similar", "size", "differing"])
 
-    _as_pandas_function(similar, left=pd.Series, right=pd.Series, **{"return": pd.Series})
+    _as_pandas_function(compare, left=pd.Series, right=pd.Series, **{"return": pd.DataFrame})
+    result = F.pandas_udf(compare, "similar boolean, size bigint, differing array<bigint>")
     a = texts.select(F.col("id").alias("a"), F.col("text").alias("left"))
     b = texts.select(F.col("id").alias("b"), F.col("text").alias("right"))
     both = pairs.join(b, "b").join(a, "a")
-    return both.where(F.pandas_udf(similar, "boolean")("left", "right")).select("a", "b")
+    return both.select("a", "b", result("left", "right").alias("r")).select("a", "b", "r.*")
+
+
+def pairs_around_centers(stars: DataFrame, component: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets compared with the same center that may be similar though the center didn't connect them.
+
+    What two sets differ in is what their differences from the center differ
+    in.  If one of them is too far from the center, a similar pair must have
+    part of these differences in common.  In any fixed order, the first common
+    one is then among the first of the set that differs more from the center, one
+    more than similar sets can differ in, and among the first half as many of the
+    other one.  Rare differences come first, so sets meet by what sets few of them
+    apart from the center, not by what all copies of a text have in common.
+    """
+    several = (
+        stars.groupBy("a")
+        .agg(F.count(F.lit(1)).alias("sets"), F.min("similar").alias("all_similar"))
+        .where((F.col("sets") > 1) & ~F.col("all_similar"))
+    )
+    members = stars.join(several.select("a"), "a", "left_semi").join(component.toDF("b", "component"), "b", "left")
+    member = F.struct(
+        F.col("b").alias("id"),
+        F.coalesce("component", "b").alias("component"),
+        "similar",
+        "size",
+        F.size("differing").alias("differing"),
+    )
+    single = staged(
+        members.select(F.col("a").alias("center"), member.alias("s"), F.explode("differing").alias("shingle")), "differences"
+    )
+    keys = ["center", "shingle"]
+    ordered = (
+        single.join(single.groupBy(keys).agg(F.count(F.lit(1)).alias("sets")), keys)
+        .groupBy("center", "s")
+        .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("differing"))
+    )
+    limit = F.expr(f"{100 - percent} * s.size div {percent}")
+    first = staged(
+        ordered.select("center", "s", limit.alias("limit"), F.posexplode("differing").alias("place", "d"))
+        .where((F.col("place") <= F.col("limit")) & (F.col("d.sets") > 1))
+        .select("center", "d.shingle", "s", "place", (2 * F.col("place") <= F.col("limit")).alias("early")),
+        "first-differences",
+    )
+    near = first.where("early").select(*keys, F.col("s").alias("x"), F.col("place").alias("i"))
+    far = first.select(*keys, F.col("s").alias("y"), F.col("place").alias("j"))
+    x, y = F.col("x"), F.col("y")
+    common = F.least(x["differing"] - F.col("i"), y["differing"] - F.col("j"))
+    possible = (
+        (F.struct(x["differing"], x["id"]) < F.struct(y["differing"], y["id"]))
+        & (x["component"] != y["component"])
+        & ((100 + percent) * (x["differing"] + y["differing"] - 2 * common) <= (100 - percent) * (x["size"] + y["size"]))
+    )
+    unlike = near.where("not x.similar").join(far, keys).where(possible)
+    mixed = near.where("x.similar").join(far.where("not y.similar"), keys).where(possible)
+    ids = [F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b")]
+    return unlike.select(ids).union(mixed.select(ids)).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -205,8 +266,9 @@ def similar_groups(
     Two documents are linked if at least ``percent`` per cent of all their
     distinct ``width``-word shingles occur in both.  Documents with the same set
     are one class, which joins by its smallest id.  Similar sets share an index
-    key; in each key's group all sets are first compared with the most typical one,
-    and then only those that are still in different components with each other.
+    key; in each key's group all sets are compared with the most typical one.  Sets
+    that this leaves apart are compared with each other if they differ from the
+    typical one in like ways.
 
     Returns one row per input row: ``doc_id``, ``n_shingles`` and
     ``component_id``, the smallest id reachable by links, itself included.  Null
@@ -222,7 +284,7 @@ def similar_groups(
     index = (
         sets.join(classes.select(F.col("class").alias("id"), "digest"), ["id", "digest"])
         .dropDuplicates(["id"])
-        .select("id", "size", "typical", F.explode("keys").alias("key"))
+        .select("id", "typical", F.explode("keys").alias("key"))
     )
     center = F.max_by("id", F.struct("typical", "id"))
     groups = index.groupBy("key").agg(center.alias("first"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
@@ -232,21 +294,11 @@ def similar_groups(
     )
     wanted = shared.select("id").distinct()
     texts = staged(read.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
-    links = staged(confirmed(stars, texts, width, percent), "similar-pairs")
-    first = components(links)
-    placed = staged(
-        shared.join(first, "id", "left").select("key", "id", "size", F.coalesce("component", "id").alias("component")),
-        "placed-keys",
-    )
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_keys = placed.join(mixed.where("low < high").select("key"), "key", "left_semi")
-    a = open_keys.select("key", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("at_a"))
-    b = open_keys.select("key", F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("at_b"))
-    near = (F.least("size_a", "size_b") * 100 >= percent * F.greatest("size_a", "size_b")) & (F.col("at_a") != F.col("at_b"))
-    rest = a.join(b, "key").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
-    tested = stars.union(stars.select("b", "a"))
-    rest = staged(rest.join(tested, ["a", "b"], "left_anti"), "candidates")
-    every = components(links.union(confirmed(rest, texts, width, percent)))
+    around = staged(compared(stars, texts, width, percent), "compared-with-centers")
+    links = around.where("similar").select("a", "b")
+    rest = staged(pairs_around_centers(around, components(links), percent), "candidates")
+    more = compared(rest, texts, width, percent).where("similar").select("a", "b")
+    every = components(links.union(more))
     known = classes.join(every.withColumnRenamed("id", "class"), "class", "left")
     component = known.select("digest", F.coalesce("component", "class").alias("component"))
     return sets.join(component, "digest", "left").select(

@@ -91,6 +91,34 @@ def test_similar_groups_equal_all_pairs(docs, no_docs):
     assert jaccard.similar_groups(no_docs).isEmpty()
 
 
+def test_copies_that_their_original_does_not_link(spark):
+    """Copies of changed copies are linked with each other, though the most typical text is too far from them."""
+    source = random.Random(3)
+
+    def changed(words, edits):
+        words = list(words)
+        for place in source.sample(range(len(words)), edits):
+            words[place] = source.choice(WORDS)
+        return words
+
+    original = [source.choice(WORDS) for _ in range(120)]
+    texts = [changed(original, edits) for edits in range(12) for _ in range(8)]
+    texts += [changed(middle, edits) for middle in texts[-30:] for edits in (1, 1, 2, 3)]
+    source.shuffle(texts)
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    for width, percent in ((3, 90), (5, 80)):
+        sets = [{tuple(t[i : i + width]) for i in range(len(t) - width + 1)} for t in texts]
+        component = list(range(len(texts)))
+        for a in range(len(texts)):
+            for b in range(a):
+                if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                    low, high = sorted((component[a], component[b]))
+                    component = [low if c == high else c for c in component]
+        assert len(set(component)) > 10
+        got = jaccard.similar_groups(docs, width, percent).collect()
+        assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(component))
+
+
 def test_repeated_lines_go_and_the_earliest_stays(docs, no_docs):
     got = {r["doc_id"]: r for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert got[0]["text"] == TEXTS[0] and got[1]["removed"] == [0] and got[3]["removed"] == [0]
