@@ -9,8 +9,9 @@ from changefeed.functions.decode import body_is_object
 from changefeed.operators.metrics import METRIC_COLUMNS, tag_late_rows, watermarked_batches, window_metrics
 from changefeed.operators.validate import is_valid
 from changefeed.schemas import KNOWN_STATUSES
-from changefeed.session import use_utc
+from changefeed.session import new_run_dir, use_utc
 from changefeed.sources.tables import accepted_messages, decoded_messages, raw_messages
+from changefeed.streaming.metrics import read_metrics_table
 
 
 def status_metrics_5m_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +27,17 @@ def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_metrics_5m_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows the metrics stream emits when fed hour by hour of broker time."""
+    """Windows the metrics stream emits when fed hour by hour of broker time.
+
+    They are written to a new metrics table, partitioned by the day of
+    ``window_start``, and read back from it.
+    """
     use_utc(spark)
-    return watermarked_batches(_hourly(spark, data_dir), "broker_hour")
+    windows = watermarked_batches(_hourly(spark, data_dir), "broker_hour")
+    path = new_run_dir(spark, "hourly-metrics")
+    by_day = windows.withColumn("window_day", F.to_date("window_start")).repartition("window_day")
+    by_day.write.partitionBy("window_day").parquet(path)
+    return read_metrics_table(spark, path)
 
 
 def late_dropped_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from changefeed.operators.merge import apply_changes, merge_outcomes, upsert
 from changefeed.operators.replay import replay_changes
 from changefeed.operators.validate import upsert_events, valid_events
 from changefeed.schemas import OPEN_STATUSES, STATE_COLUMNS
-from changefeed.session import use_utc
+from changefeed.session import new_run_dir, use_utc
 from changefeed.sources.tables import accepted_messages, event_log, one_per_position, state_table
 
 PICK_COLUMNS = ("order_id", "event_id", "op", "user_id", "amount", "status", "event_time")
@@ -98,16 +98,33 @@ def state_as_of_time(
     return _as_state(latest_per_key(upto))
 
 
-def rebuild_current_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unguarded rebuild: upsert each order's latest create/update into the state table."""
+def _rebuilt_state(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     picks = latest_per_key(upsert_events(event_log(spark, data_dir)))
     return upsert(state_table(spark, data_dir), picks)
 
 
+def _first_orders(rebuilt: DataFrame, n: int) -> DataFrame:
+    return rebuilt.orderBy(F.col("order_id").asc_nulls_first()).limit(n)
+
+
+def rebuild_current_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unguarded rebuild: upsert each order's latest create/update into the state table.
+
+    Writes the rebuilt table to a new folder of the work folder, prints its
+    first 20 rows in key order, and returns the written table.
+    """
+    rebuilt = _rebuilt_state(spark, data_dir)
+    path = new_run_dir(spark, "rebuilt-state")
+    rebuilt.write.parquet(path)
+    written = spark.read.schema(rebuilt.schema).parquet(path)
+    _first_orders(written, 20).show(20, truncate=False)
+    return written
+
+
 def rebuild_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` rebuilt rows in key order, null keys first."""
-    return rebuild_current_from_log(spark, data_dir).orderBy(F.col("order_id").asc_nulls_first()).limit(n)
+    return _first_orders(_rebuilt_state(spark, data_dir), n)
 
 
 def replay_log_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,13 +196,12 @@ def current_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_current_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the state table; evaluating the result fails when it is empty."""
+    """Count the state table; raises ``ValueError`` when it is empty."""
     use_utc(spark)
-    counted = state_table(spark, data_dir).agg(F.count("*").alias("row_count"))
-    passed = F.when(F.col("row_count") > 0, F.lit(True)).otherwise(
-        F.raise_error(F.lit("state table is empty")).cast("boolean")
-    )
-    return counted.select("row_count", passed.alias("passed"))
+    rows = state_table(spark, data_dir).count()
+    if not rows:
+        raise ValueError("state table is empty")
+    return spark.range(1).select(F.lit(rows).cast("long").alias("row_count"), F.lit(True).alias("passed"))
 
 
 def user_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:

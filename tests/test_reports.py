@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changefeed.functions.decode import decode_messages
-from changefeed.plans import analytics, decoding, logs, state
+from changefeed.plans import analytics, decoding, logs, metrics, state
 
 WIRE = ["event_id", "op", "order_id", "user_id", "amount", "status", "event_time"]
 
@@ -103,3 +103,35 @@ def test_quantiles_are_values_within_rank_error(spark, odd_dir):
         for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - q * n) for k in ranks) <= max(0.01 * n, 1)
+
+
+def test_rebuild_writes_the_table_and_shows_its_first_rows(spark, odd_dir, capsys):
+    log = spark.read.parquet(f"{odd_dir}/orders_bronze.parquet").where("op IN ('c', 'u')").collect()
+    stored = spark.read.parquet(f"{odd_dir}/orders_current.parquet").collect()
+    latest = {}
+    for row in log:
+        rank = (row["event_time"] is not None, row["event_time"] or 0, row["event_id"] or "")
+        if row["order_id"] not in latest or rank > latest[row["order_id"]]:
+            latest[row["order_id"]] = rank
+    keys = {row["order_id"] for row in stored} - {None}
+    want = collections.Counter()
+    for row in stored:
+        order = row["order_id"]
+        want[order, latest[order][2] if order in keys & latest.keys() else row["last_event_id"] or ""] += 1
+    want.update((order, rank[2]) for order, rank in latest.items() if order not in keys)
+    rebuilt = state.rebuild_current_from_log(spark, odd_dir)
+    got = collections.Counter((row["order_id"], row["last_event_id"] or "") for row in rebuilt.collect())
+    assert got - want == want - got == collections.Counter()
+    assert rebuilt.inputFiles() and "last_event_id" in capsys.readouterr().out
+
+
+def test_empty_state_fails_the_check(spark, odd_dir, tmp_path):
+    assert state.check_current_not_empty(spark, odd_dir).first()["passed"]
+    spark.read.parquet(f"{odd_dir}/orders_current.parquet").limit(0).write.parquet(f"{tmp_path}/orders_current.parquet")
+    with pytest.raises(ValueError, match="empty"):
+        state.check_current_not_empty(spark, str(tmp_path))
+
+
+def test_hourly_metrics_are_partitioned_by_day(spark, odd_dir):
+    written = metrics.status_metrics_5m_hourly_stream(spark, odd_dir)
+    assert written.count() and all("/window_day=" in path for path in written.inputFiles())
