@@ -1,14 +1,14 @@
-"""Removes lines that repeat an earlier line, also where one word differs."""
+"""Removes lines that repeat an earlier line, and long ones also where one word differs."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefeed.llm.text import bind, whole_text
+from changefeed.llm.text import WORD, bind, whole_text
 from changefeed.session import staged
 
-#: Shorter lines, such as headings and list marks, stay where they are.
+#: Shorter lines go only if they equal an earlier one: one word is too much of them.
 LEAST_WORDS = 8
 #: Bits of a line's place that number the lines of one document.
 LINE_BITS = 24
@@ -116,12 +116,14 @@ def near_repeats(distinct: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Remove every line that an earlier line of the corpus equals but for at most one word.
+    """Remove every line that an earlier line of the corpus equals, or equals but for one word.
 
     Lines are ordered by the id of their document and their number in it; ids
-    are integers from 0 up to 2^39.  A line goes if any earlier line is within
-    one word edit of it, whether that one stays or not, so the earliest line of
-    each kind stays.  Lines of fewer than ``LEAST_WORDS`` words always stay.
+    are integers from 0 up to 2^39.  A line goes if any earlier line is equal
+    or within one word edit, whether that one stays or not, so the earliest line
+    of each kind stays.  Lines of fewer than ``LEAST_WORDS`` words go only if
+    they are equal.  Short blank lines, which part paragraphs,
+    always stay.
 
     Returns one row per input row: ``doc_id``, ``text`` without the repeats,
     ``n_lines`` and ``removed`` (line numbers from 0).  Null counts as an empty
@@ -132,15 +134,21 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     lines = (
         read.select("doc_id", start.alias("start"), F.posexplode(F.split("text", "\n")).alias("n", "line"))
         .withColumn("words", word_count(F.col("line")))
-        .where(F.col("words") >= LEAST_WORDS)
+        .where((F.col("words") >= LEAST_WORDS) | F.col("line").rlike(WORD))
         .select("doc_id", "n", (F.col("start") + F.col("n")).alias("place"), F.unhex(F.md5("line")).alias("id"), "words", "line")
     )
-    known = staged(
-        lines.select("doc_id", "n", "place", "id", halves(F.col("line"), F.col("words")).alias("halves")), "line-hashes"
+    ends = F.when(F.col("words") >= LEAST_WORDS, halves(F.col("line"), F.col("words")))
+    known = staged(lines.select("doc_id", "n", "place", "id", ends.alias("halves")), "line-hashes")
+    earliest = staged(
+        known.groupBy("id").agg(F.min("place").alias("place"), F.max("place").alias("last")), "earliest-lines"
+    )
+    long = known.where(F.col("halves").isNotNull())
+    near = near_repeats(long.join(earliest, ["id", "place"]).select("id", "place", "halves"), lines)
+    repeats = (
+        earliest.join(near.withColumn("near", F.lit(True)), "id", "left")
+        .where((F.col("last") > F.col("place")) | F.col("near"))
+        .select("id", F.col("place").alias("first"), "near")
     )
-    earliest = staged(known.groupBy("id").agg(F.min("place").alias("place")), "earliest-lines")
-    near = near_repeats(known.join(earliest, ["id", "place"]).select("id", "place", "halves"), lines)
-    repeats = earliest.join(near.withColumn("near", F.lit(True)), "id", "left").withColumnRenamed("place", "first")
     removed = (
         known.drop("halves")
         .join(repeats, "id")

@@ -127,6 +127,14 @@ def test_repeated_lines_go_and_the_earliest_stays(docs, no_docs):
     assert line_dedup.remove_repeated_lines(no_docs).isEmpty()
 
 
+def test_equal_lines_of_any_length_go(spark):
+    long = " ".join(WORDS[:8])
+    texts = [f"Contents\n\n漢字漢字漢字漢字漢字\n{long}", f"Contents\n\n \n漢字漢字漢字漢字漢字\nContent\n{long}", "two words\ntwo wordz"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["removed"], r["text"]) for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got == {0: ([], texts[0]), 1: ([0, 3, 5], "\n \nContent"), 2: ([], texts[2])}
+
+
 def test_quality_counts_and_verdicts(spark, no_docs):
     line = "the same eight words stand in this line"
     texts = ["a b c d e a b c d e x", f"{line}\n{line}\n \n{line}", " ".join(WORDS[:50]), None, "### *** " * 20]
