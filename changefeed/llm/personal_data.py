@@ -25,8 +25,8 @@ PATTERN_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*PATTERN_KINDS, "term")
 #: Words on either side of an entity that are its context.
 CONTEXT_WORDS = 10
-#: A term is judged once it stands near the entity in so many different contexts.
-LEAST_CONTEXTS = 3
+#: Contexts with the corpus's usual share of terms that are added to those of each entity.
+USUAL_CONTEXTS = 1
 #: Share of an entity's information that a term may reveal.
 DISCLOSURE = 0.8
 
@@ -102,24 +102,27 @@ def revealing_terms(near: DataFrame, docs: DataFrame, text: Column) -> DataFrame
     """Pairs of entity and term where the term reveals too much of the entity.
 
     A term's disclosure is its pointwise mutual information with the entity as a
-    share of the entity's own information: 1 when the term occurs with that
-    entity only.  Equal contexts count once, so copies of a text prove nothing.
+    share of the entity's own information: near 1 when the term occurs with that
+    entity only.  Every pair is judged.  How often the entity's contexts hold the
+    term is estimated with ``USUAL_CONTEXTS`` more that hold it as often as the
+    corpus does, so a term of few contexts must be rarer to count.  Equal contexts count once, so copies of a text prove nothing.
     Document counts of terms cover the whole corpus.
     """
     total = docs.count()
     once = near.select("entity", "term", "context").distinct()
     together = once.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
-    candidates = together.where(F.col("together") >= LEAST_CONTEXTS)
     of_entity = near.select("entity", "context").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("entities"))
     of_term = (
         docs.select(F.explode(F.array_distinct(words(F.lower(text)))).alias("term"))
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("documents"))
     )
-    shared = F.log2(F.col("together") * F.lit(float(total)) / (F.col("entities") * F.col("documents")))
+    usual = F.col("documents") / F.lit(float(total))
+    held = (F.col("together") + USUAL_CONTEXTS * usual) / (F.col("entities") + USUAL_CONTEXTS)
+    shared = F.log2(held / usual)
     own = F.log2(F.lit(float(total)) / F.col("entities"))
     return (
-        candidates.join(of_entity, "entity")
+        together.join(of_entity, "entity")
         .join(of_term, "term")
         .where((own > 0) & (shared >= DISCLOSURE * own))
         .select("entity", "term")

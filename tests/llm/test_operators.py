@@ -218,6 +218,23 @@ def test_personal_data(spark, docs, no_docs):
     assert personal_data.find_personal_data(no_docs).isEmpty()
 
 
+def marked_terms(spark, texts):
+    """The terms marked in each text."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {
+        r["doc_id"]: [texts[r["doc_id"]][s["start"] : s["end"]] for s in r["spans"] if s["kind"] == "term"]
+        for r in personal_data.find_personal_data(docs).collect()
+    }
+
+
+def test_a_term_beside_an_entity_that_occurs_once(spark):
+    # The name and the address are made up for the test.
+    common = " ".join(WORDS[:8])
+    texts = [f"{common} bluebeard z@y.example.org {common}", *[f"{common} {k}" for k in range(400)]]
+    found = marked_terms(spark, texts)
+    assert found[0] == ["bluebeard"] and not any(found[k] for k in range(1, 401))
+
+
 def test_toxicity_on_held_out_texts(spark, docs, no_docs):
     # "Gruffle" and "snarkle" are made up as insults for the test.
     def text(k, toxic):
