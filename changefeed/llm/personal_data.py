@@ -5,13 +5,15 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefeed.llm.text import WORD, whole_text, words
+from changefeed.llm.sieve import may_hold, sieve_of
+from changefeed.llm.text import WORD, whole_text
 from changefeed.session import staged
 
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -25,14 +27,16 @@ PATTERN_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*PATTERN_KINDS, "term")
 #: Words on either side of an entity that are its context.
 CONTEXT_WORDS = 10
-#: Contexts with the corpus's usual share of terms that are added to those of each entity.
-USUAL_CONTEXTS = 1
+#: Texts with the corpus's usual share of terms that are added to those of each entity.
+USUAL_TEXTS = 1
 #: Share of an entity's information that a term may reveal.
 DISCLOSURE = 0.8
+#: Distinct terms that a counting task holds before it hands them on.
+HELD_TERMS = 500_000
 
 FOUND = (
-    "spans array<struct<kind:string,start:int,end:int>>, "
-    "near array<struct<entity:string,context:bigint,term:string,start:int,end:int>>"
+    "text_id binary, spans array<struct<kind:string,start:int,end:int>>, "
+    "near array<struct<entity:string,term:string,start:int,end:int>>"
 )
 
 
@@ -71,8 +75,8 @@ def entity_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def near_terms(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, int, str, int, int]]:
-    """The terms in each entity's context, with a hash that is equal for equal contexts."""
+def near_terms(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, str, int, int]]:
+    """The terms in each entity's context."""
     if not spans:
         return []
     tokens = [m for m in re.finditer(WORD, text)]
@@ -82,9 +86,8 @@ def near_terms(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str,
     for _, a, b in spans:
         inside = _between(starts, a, b)
         around = range(max(0, inside.start - CONTEXT_WORDS), min(len(tokens), inside.stop + CONTEXT_WORDS))
-        terms = [(tokens[k][0].lower(), tokens[k].start(), tokens[k].end()) for k in around if k not in covered]
-        context = int.from_bytes(hashlib.blake2b(" ".join(t[0] for t in terms).encode(), digest_size=7).digest())
-        out += [(text[a:b].lower(), context, *term) for term in terms]
+        entity = text[a:b].lower()
+        out += [(entity, tokens[k][0].lower(), tokens[k].start(), tokens[k].end()) for k in around if k not in covered]
     return out
 
 
@@ -93,34 +96,72 @@ def _between(starts: list[int], a: int, b: int) -> range:
     return range(max(0, bisect_right(starts, a) - 1), bisect_left(starts, b))
 
 
+def text_id(text: str) -> bytes:
+    """A digest that equal texts share."""
+    return hashlib.blake2b(text.encode(), digest_size=16).digest()
+
+
+def terms_of(text: str) -> set[bytes]:
+    """The distinct terms of a text; bytes are split at exactly the white space that separates words."""
+    return set(text.lower().encode().split())
+
+
 def _scan(texts: pd.Series) -> pd.DataFrame:
     spans = [entity_spans(text) for text in texts]
-    return pd.DataFrame({"spans": spans, "near": [near_terms(t, s) for t, s in zip(texts, spans)]})
+    near = [near_terms(t, s) for t, s in zip(texts, spans)]
+    return pd.DataFrame({"text_id": texts.map(text_id), "spans": spans, "near": near})
 
 
-def revealing_terms(near: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
+def count_texts(read: DataFrame, terms: DataFrame, copied: DataFrame) -> DataFrame:
+    """In how many distinct texts each of ``terms`` occurs, where ``copied`` has the ids of texts that occur repeatedly.
+
+    Only texts that may have copies are told apart by their id, so all others
+    are added up where they are read.
+    """
+    sought, repeated = sieve_of(terms, "term"), sieve_of(copied, "text_id")
+
+    def counted(counts: Counter) -> pd.DataFrame:
+        rows = [(term.decode(), copy, n) for (term, copy), n in counts.items()]
+        return pd.DataFrame(rows, columns=["term", "copy", "n"])
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        among, copies = sought.value, repeated.value
+        counts: Counter[tuple[bytes, bytes | None]] = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                key = text_id(text)
+                copy = key if may_hold(copies, key) else None
+                counts.update((term, copy) for term in terms_of(text) if may_hold(among, term))
+                if len(counts) >= HELD_TERMS:
+                    yield counted(counts)
+                    counts.clear()
+        yield counted(counts)
+
+    partial = read.select("text").mapInPandas(count, "term string, copy binary, n bigint")
+    once = F.when(F.col("copy").isNull(), F.col("n")).otherwise(1)
+    return partial.groupBy("term", "copy").agg(F.sum("n").alias("n")).groupBy("term").agg(F.sum(once).alias("texts"))
+
+
+def revealing_terms(found: DataFrame, read: DataFrame) -> DataFrame:
     """Pairs of entity and term where the term reveals too much of the entity.
 
     A term's disclosure is its pointwise mutual information with the entity as a
     share of the entity's own information: near 1 when the term occurs with that
-    entity only.  Every pair is judged.  How often the entity's contexts hold the
-    term is estimated with ``USUAL_CONTEXTS`` more that hold it as often as the
-    corpus does, so a term of few contexts must be rarer to count.  Equal contexts count once, so copies of a text prove nothing.
-    Document counts of terms cover the whole corpus.
+    entity only.  Every pair is judged.  How often the entity's texts hold the
+    term near it is estimated with ``USUAL_TEXTS`` more that hold it as often as
+    the corpus does, so a term of few texts must be rarer to count.  All counts
+    are of distinct texts, so copies neither prove nor hide anything.
     """
-    total = docs.count()
-    once = near.select("entity", "term", "context").distinct()
-    together = once.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
-    of_entity = near.select("entity", "context").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("entities"))
-    of_term = (
-        docs.select(F.explode(F.array_distinct(words(F.lower(text)))).alias("term"))
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("documents"))
-    )
-    usual = F.col("documents") / F.lit(float(total))
-    held = (F.col("together") + USUAL_CONTEXTS * usual) / (F.col("entities") + USUAL_CONTEXTS)
+    texts = found.groupBy("text_id").agg(F.count(F.lit(1)).alias("copies"))
+    total = float(texts.count())
+    near = found.select("text_id", F.inline("near")).select("entity", "term", "text_id").distinct()
+    together = near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
+    of_entity = near.select("entity", "text_id").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("entities"))
+    of_term = count_texts(read, near.select("term"), texts.where(F.col("copies") > 1))
+    usual = F.col("texts") / F.lit(total)
+    held = (F.col("together") + USUAL_TEXTS * usual) / (F.col("entities") + USUAL_TEXTS)
     shared = F.log2(held / usual)
-    own = F.log2(F.lit(float(total)) / F.col("entities"))
+    own = F.log2(F.lit(total) / F.col("entities"))
     return (
         together.join(of_entity, "entity")
         .join(of_term, "term")
@@ -140,7 +181,7 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     read = docs.select(F.col(doc_id).alias("doc_id"), whole_text(text).alias("text"))
     found = staged(read.select("doc_id", scan("text").alias("found")).select("doc_id", "found.*"), "personal-data")
     near = found.select("doc_id", F.inline("near"))
-    revealing = staged(revealing_terms(near, read, F.col("text")), "revealing-terms")
+    revealing = staged(revealing_terms(found, read), "revealing-terms")
     terms = (
         near.join(revealing, ["entity", "term"])
         .select("doc_id", F.struct(F.lit("term").alias("kind"), "start", "end").alias("span"))

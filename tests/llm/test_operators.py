@@ -235,6 +235,14 @@ def test_a_term_beside_an_entity_that_occurs_once(spark):
     assert found[0] == ["bluebeard"] and not any(found[k] for k in range(1, 401))
 
 
+def test_copies_do_not_hide_a_revealing_term(spark):
+    # The name and the address are made up for the test.
+    common = " ".join(WORDS[:8])
+    texts = [f"{common} bluebeard z@y.example.org {common}"] * 60 + [f"{common} {k}" for k in range(400)]
+    found = marked_terms(spark, texts)
+    assert all(found[k] == (["bluebeard"] if k < 60 else []) for k in range(460))
+
+
 def test_toxicity_on_held_out_texts(spark, docs, no_docs):
     # "Gruffle" and "snarkle" are made up as insults for the test.
     def text(k, toxic):
