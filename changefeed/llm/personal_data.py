@@ -1,4 +1,4 @@
-"""Personal data, and the terms near it that give it away."""
+"""Personal data, and the terms that give it away."""
 
 from __future__ import annotations
 
@@ -34,10 +34,8 @@ DISCLOSURE = 0.8
 #: Distinct terms that a counting task holds before it hands them on.
 HELD_TERMS = 500_000
 
-FOUND = (
-    "text_id binary, spans array<struct<kind:string,start:int,end:int>>, "
-    "near array<struct<entity:string,term:string,start:int,end:int>>"
-)
+SPANS = "array<struct<kind:string,start:int,end:int>>"
+FOUND = f"text_id binary, spans {SPANS}, near array<struct<entity:string,term:string>>"
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -75,20 +73,25 @@ def entity_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def near_terms(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, str, int, int]]:
-    """The terms in each entity's context."""
+def tokens_and_covered(text: str, spans: list[tuple[str, int, int]]) -> tuple[list[re.Match], set[int]]:
+    """The tokens of a text, and the numbers of those that a span touches."""
+    tokens = list(re.finditer(WORD, text))
+    starts = [m.start() for m in tokens]
+    return tokens, {k for _, a, b in spans for k in _between(starts, a, b)}
+
+
+def near_terms(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, str]]:
+    """Each entity with the terms in its context."""
     if not spans:
         return []
-    tokens = [m for m in re.finditer(WORD, text)]
+    tokens, covered = tokens_and_covered(text, spans)
     starts = [m.start() for m in tokens]
-    covered = {k for _, a, b in spans for k in _between(starts, a, b)}
-    out = []
+    out = set()
     for _, a, b in spans:
         inside = _between(starts, a, b)
         around = range(max(0, inside.start - CONTEXT_WORDS), min(len(tokens), inside.stop + CONTEXT_WORDS))
-        entity = text[a:b].lower()
-        out += [(entity, tokens[k][0].lower(), tokens[k].start(), tokens[k].end()) for k in around if k not in covered]
-    return out
+        out |= {(text[a:b].lower(), tokens[k][0].lower()) for k in around if k not in covered}
+    return sorted(out)
 
 
 def _between(starts: list[int], a: int, b: int) -> range:
@@ -143,7 +146,7 @@ def count_texts(read: DataFrame, terms: DataFrame, copied: DataFrame) -> DataFra
 
 
 def revealing_terms(found: DataFrame, read: DataFrame) -> DataFrame:
-    """Pairs of entity and term where the term reveals too much of the entity.
+    """The terms that reveal too much of an entity near which they stand.
 
     A term's disclosure is its pointwise mutual information with the entity as a
     share of the entity's own information: near 1 when the term occurs with that
@@ -154,7 +157,7 @@ def revealing_terms(found: DataFrame, read: DataFrame) -> DataFrame:
     """
     texts = found.groupBy("text_id").agg(F.count(F.lit(1)).alias("copies"))
     total = float(texts.count())
-    near = found.select("text_id", F.inline("near")).select("entity", "term", "text_id").distinct()
+    near = found.select("text_id", F.inline("near")).distinct()
     together = near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
     of_entity = near.select("entity", "text_id").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("entities"))
     of_term = count_texts(read, near.select("term"), texts.where(F.col("copies") > 1))
@@ -166,12 +169,38 @@ def revealing_terms(found: DataFrame, read: DataFrame) -> DataFrame:
         together.join(of_entity, "entity")
         .join(of_term, "term")
         .where((own > 0) & (shared >= DISCLOSURE * own))
-        .select("entity", "term")
+        .select("term")
+        .distinct()
     )
 
 
+def occurrences(read: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every place of ``terms`` in the texts, apart from those inside personal data: ``doc_id``, ``start``, ``end``."""
+    sought = sieve_of(terms, "term")
+
+    def find(texts: pd.Series) -> pd.Series:
+        among = sought.value
+
+        def places(text: str) -> list[tuple[str, int, int]]:
+            held = {term.decode() for term in terms_of(text) if may_hold(among, term)}
+            if not held:
+                return []
+            tokens, covered = tokens_and_covered(text, entity_spans(text))
+            lower = ((k, m[0].lower(), m) for k, m in enumerate(tokens))
+            return [(term, m.start(), m.end()) for k, term, m in lower if term in held and k not in covered]
+
+        return texts.map(places)
+
+    find.__annotations__ = {"texts": pd.Series, "return": pd.Series}
+    places = F.pandas_udf(find, "array<struct<term:string,start:int,end:int>>")
+    return read.select("doc_id", F.inline(places("text"))).join(terms, "term").select("doc_id", "start", "end")
+
+
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Personal data in every document, and the terms whose company reveals it.
+    """Personal data in every document, and every occurrence of the terms that reveal any of it.
+
+    A term is judged where it stands within ``CONTEXT_WORDS`` of an entity; one
+    that reveals an entity is marked in all texts, also in those without it.
 
     Returns one row per input row: ``doc_id`` and ``spans``, an array of (kind,
     start, end) in code points, end exclusive.  Null and empty texts have none.
@@ -180,15 +209,14 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     scan = F.pandas_udf(_scan, FOUND)
     read = docs.select(F.col(doc_id).alias("doc_id"), whole_text(text).alias("text"))
     found = staged(read.select("doc_id", scan("text").alias("found")).select("doc_id", "found.*"), "personal-data")
-    near = found.select("doc_id", F.inline("near"))
     revealing = staged(revealing_terms(found, read), "revealing-terms")
     terms = (
-        near.join(revealing, ["entity", "term"])
+        occurrences(read, revealing)
         .select("doc_id", F.struct(F.lit("term").alias("kind"), "start", "end").alias("span"))
         .groupBy("doc_id")
         .agg(F.collect_set("span").alias("terms"))
     )
-    every = F.concat("spans", F.coalesce("terms", F.array().cast("array<struct<kind:string,start:int,end:int>>")))
+    every = F.concat("spans", F.coalesce("terms", F.array().cast(SPANS)))
     keyed = F.transform(
         every,
         lambda s: F.struct(

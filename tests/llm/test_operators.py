@@ -243,6 +243,14 @@ def test_copies_do_not_hide_a_revealing_term(spark):
     assert all(found[k] == (["bluebeard"] if k < 60 else []) for k in range(460))
 
 
+def test_a_revealing_term_is_marked_wherever_it_occurs(spark):
+    # The name and the address are made up for the test.
+    common = " ".join(WORDS[:12])
+    texts = [f"bluebeard z@y.example.org {common} Bluebeard", f"{common} bluebeard", *[f"{common} {k}" for k in range(2000)]]
+    found = marked_terms(spark, texts)
+    assert found[0] == ["bluebeard", "Bluebeard"] and found[1] == ["bluebeard"] and not any(found[k] for k in range(2, 2002))
+
+
 def test_toxicity_on_held_out_texts(spark, docs, no_docs):
     # "Gruffle" and "snarkle" are made up as insults for the test.
     def text(k, toxic):
