@@ -24,8 +24,14 @@ ACCESS_ID = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 #: Three base64url parts, the first of which starts an object with a text key.
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]*\.[A-Za-z0-9_-]*")
-KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+#: Line breaks and slashes may be escaped, as in JSON and in environment settings.
+KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|\\+[nrt/])+)-----END \1-----")
+ESCAPED_SPACE = re.compile(r"\\+[nrt]|\\+(?=/)|\s")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{24,}={0,2}")
+#: What parts the lines of one encoded value: a line break, real or escaped, and the next line's indent.
+BREAK = re.compile(r"(?:[\x20\t]*+(?:[\r\n]|\\+[nr]))++[\x20\t]*+")
+#: The last line of an encoded value, with nothing behind it.
+LAST_LINE = re.compile(BREAK.pattern + r"([A-Za-z0-9+/_-]++={0,2}+)(?![\x20\t]*+[^\s\\\"'`,;<)}\]-])")
 
 PATTERN_KINDS = ("assign", "access", "hex")
 #: All kinds, in the order in which spans with one start are listed.
@@ -103,6 +109,37 @@ def _members_fill(data: bytes) -> bool:
     return at == len(data) and members >= 2
 
 
+def encoded_values(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and characters of what may be encoded: every long line part, and wrapped lines joined.
+
+    Wrapped lines have one width, and a shorter one may end them.  As that may
+    also be a word of the text, they are given with and without it.
+    """
+    lines = []
+    for m in ENCODED.finditer(text):
+        # The letter of an escaped line break isn't part of the line behind it.
+        escaped = text[m.start() - 1 : m.start()] == "\\" and text[m.start()] in "nrt"
+        lines.append((m.start() + escaped, m.end()))
+        yield *lines[-1], text[slice(*lines[-1])]
+    k = 0
+    while k < len(lines):
+        first, width = k, lines[k][1] - lines[k][0]
+        while (
+            k + 1 < len(lines)
+            and lines[k + 1][1] - lines[k + 1][0] == width
+            and BREAK.fullmatch(text, lines[k][1], lines[k + 1][0])
+        ):
+            k += 1
+        start, end = lines[first][0], lines[k][1]
+        joined = "".join(text[a:b] for a, b in lines[first : k + 1])
+        last = LAST_LINE.match(text, end)
+        if last and len(last[1]) < width:
+            yield start, last.end(), joined + last[1]
+        if k > first:
+            yield start, end, joined
+        k += 1
+
+
 def is_token_header(part: str) -> bool:
     """Whether a base64url part decodes to a JSON object that names an algorithm."""
     try:
@@ -120,16 +157,16 @@ def confirmed_spans(text: str) -> Iterator[tuple[str, int, int]]:
                 yield "signed_token", m.start(), m.end()
     if "-----BEGIN" in text:
         for m in KEY_BLOCK.finditer(text):
-            body = re.sub(r"\s", "", m[2])
+            body = ESCAPED_SPACE.sub("", m[2])
             if any(map(is_key_encoding, decoded(body))):
                 yield "private_key", m.start(), m.end()
-    for m in ENCODED.finditer(text):
-        for data in decoded(m[0]):
+    for start, end, value in encoded_values(text):
+        for data in decoded(value):
             if is_key_encoding(data):
-                yield "encoded_key", m.start(), m.end()
+                yield "encoded_key", start, end
                 break
             if data.isascii() and any(True for _ in pattern_spans(data.decode("ascii"))):
-                yield "encoded_secret", m.start(), m.end()
+                yield "encoded_secret", start, end
                 break
 
 

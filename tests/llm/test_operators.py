@@ -197,6 +197,24 @@ def test_secrets_by_pattern_and_by_structure():
     assert secret_scan.mask_text("a password=abcdefghijkl b") == "a [ASSIGN] b"
 
 
+def test_keys_over_several_lines():
+    # The key is made up for the test: two numbers in the structure of a key.
+    number = b"\x02\x81\x90" + b"k" * 144
+    key = base64.b64encode(b"\x30\x82\x01\x26" + 2 * number).decode()
+    lines = [key[k : k + 64] for k in range(0, len(key), 64)]
+    assert len(lines[-1]) < 64
+    for gap in ("\n", "\r\n", "\\n", "\\\\n", "\\r\\n", "\n    "):
+        body = gap.join(lines)
+        block = f"-----BEGIN PRIVATE KEY-----{gap}{body}{gap}-----END PRIVATE KEY-----"
+        text = f'é {{"key": "{block}{gap}"}}'
+        assert ("private_key", 11, 11 + len(block)) in secret_scan.secret_spans(text)
+        assert secret_scan.mask_text(text) == f'é {{"key": "[PRIVATE_KEY]{gap}"}}'
+        for end in ("", '"', f"{gap}Next line of the text"):
+            assert secret_scan.secret_spans(f"é {body}{end}") == [("encoded_key", 2, 2 + len(body))]
+        assert secret_scan.secret_spans(f'"{gap}{body}"') == [("encoded_key", 1 + len(gap), 1 + len(gap) + len(body))]
+    assert secret_scan.secret_spans("\n".join(["internationalisations" * 3] * 3)) == []
+
+
 def test_personal_data(spark, docs, no_docs):
     # All addresses and numbers here are made up for the test.
     text = "é a.b@c.example.org 10.0.0.255 10.0.0.256 or 4111 1111 1111 1111 or +1 (555) 010-0199."
