@@ -66,7 +66,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         (bucket_of("doc_id", 4) == 2).alias("held_out"),
         "score",
-        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"),
         spans_as_text(F.col("spans")).alias("spans"),
     )
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from changefeed.llm.text import whole_text
 
+#: A text is toxic from this score on.
+TOXIC = 0.3
 TOKEN = re.compile(r"\w+")
 #: Hashed weights of the field; word beginnings of these lengths and the whole word have one each.
 WEIGHTS = 1 << 18

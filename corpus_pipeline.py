@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 from changefeed.llm import jaccard, line_dedup, packing, secret_scan, toxicity
 from changefeed.session import staged
 
-#: Texts that are toxic with this probability leave.
-TOXIC = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the folder's labels, doesn't reject."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
     scores = toxicity.score_toxicity(docs, toxicity.fit_on_labels(docs, labels))
-    rejected = scores.where(F.col("score") >= TOXIC).select("doc_id").distinct()
+    rejected = scores.where(F.col("score") >= toxicity.TOXIC).select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -10,6 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+import corpus_pipeline
 from changefeed.llm import (
     byte_bpe,
     class_model,
@@ -287,6 +288,15 @@ def test_toxicity_on_held_out_texts(spark, docs, no_docs):
     assert toxicity.score_toxicity(no_docs, toxicity.ToxicityField()).isEmpty()
 
 
+def test_all_toxic_documents_leave_the_corpus(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(0, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(k, "text") for k in range(10)], "doc_id long, text string")
+    monkeypatch.setattr(toxicity, "fit_on_labels", lambda docs, labels: None)
+    monkeypatch.setattr(toxicity, "score_toxicity", lambda docs, model: docs.withColumn("score", F.col("doc_id") / 10))
+    left = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()
+    assert sorted(r["doc_id"] for r in left) == [0, 1, 2]
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark, docs, no_docs):
     groups = [WORDS[:100], WORDS[100:200], WORDS[200:]]
     rows = [(k, " ".join(RANDOM.choice(groups[j % 3]) for j in range(60))) for k in range(400)]
