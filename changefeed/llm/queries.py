@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefeed.llm import byte_bpe, class_model, exact_dedup, jaccard, line_dedup, packing, personal_data, quality, secret_scan, toxicity
+from changefeed.llm import byte_bpe, class_model, exact_dedup, jaccard, line_dedup, packing, personal_data, quality, secret_scan, toxicity, word_bpe
 from changefeed.llm.text import bucket_of, count_kind, read_documents, spans_as_text
 
 
@@ -57,6 +57,18 @@ def encoding_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", "encoded.*")
 
 
+def word_encoding_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids under a word vocabulary, and of the text that they decode to."""
+    tokenizer = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    encoded = word_bpe.encode_texts(read_documents(spark, data_dir), tokenizer)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(word_bpe.decoded_text("ids", tokenizer), 256).alias("decoded_sha256"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from labelled documents outside the held-out quarter."""
     docs = read_documents(spark, data_dir)
