@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 
@@ -18,8 +19,10 @@ from changefeed.llm.text import whole_text
 
 #: Longer words are encoded by themselves, so that the trie stays small.
 LONGEST_IN_TRIE = 64
-#: With more text pieces in its memory, a worker keeps only those that the texts at hand hold.
-REMEMBERED = 900_000
+#: Text pieces in each of the two halves of a worker's memory.
+REMEMBERED = 500_000
+#: Characters of the texts that are encoded at once, a longer text by itself.
+AT_ONCE = 8_000_000
 #: White space as the tokenizer sees it, to which four control characters don't belong.
 SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 CONTROL = re.compile(r"[\x1c-\x1f]")
@@ -73,29 +76,31 @@ class PrefixEncoder:
 
     def _last_token(self, tail: str, symbols: int, last: list[str], depth: int) -> str:
         """The last token of the first ``depth`` symbols, which end with the ``symbols`` ones of ``tail``."""
+        ids, start = self.ids, depth - symbols
         for k in range(symbols):
             token = tail[k:]
-            if token in self.ids:
-                pair = (last[depth - symbols + k], token)
+            if token in ids:
+                pair = last[start + k], token
                 apart = self.apart.get(pair)
                 if apart is None:
                     apart = self.apart[pair] = not pair[0] or self._apart(*pair)
                 if apart:
                     return token
-        raise ValueError(f"no token for {tail[-1 - len(self.end):]!r}")
+        raise ValueError(f"no token for the end of {tail!r}")
 
-    def _whole(self, last: list[str], depth: int) -> list[int]:
+    def _whole(self, last: list[str], depth: int) -> bytes:
         """Ids of a word from the last tokens of its prefixes."""
-        out = []
-        at, size = depth, len(last[depth]) - len(self.end)
-        while at:
-            out.append(self.ids[last[at]])
-            at -= size
-            size = len(last[at])
-        return out[::-1]
-
-    def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """Token ids of every word."""
+        token = last[depth]
+        out = [self.ids[token]]
+        depth -= len(token) - len(self.end)
+        while depth:
+            token = last[depth]
+            out.append(self.ids[token])
+            depth -= len(token)
+        return struct.pack(f"<{len(out)}i", *reversed(out))
+
+    def encode(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Token ids of every word, as little-endian 32-bit numbers."""
         trie: dict = {}
         found = {}
         for word in words:
@@ -104,26 +109,30 @@ class PrefixEncoder:
                 continue
             node = trie
             for symbol in word[:-1]:
-                node = node.setdefault(symbol, {})
+                child = node.get(symbol)
+                if child is None:
+                    child = node[symbol] = {}
+                node = child
             node[word[-1] + self.end] = word
         last = [""] * (LONGEST_IN_TRIE + 1)
-        ahead = [(1, "", symbol, child) for symbol, child in trie.items()]
+        ahead = [(1, symbol, 1, child) for symbol, child in trie.items()]
         while ahead:
-            depth, before, symbol, node = ahead.pop()
-            tail = (before + symbol)[-self.longest :]
-            last[depth] = self._last_token(tail, len(tail) - len(symbol) + 1, last, depth)
+            depth, tail, symbols, node = ahead.pop()
+            last[depth] = self._last_token(tail, symbols, last, depth)
             if isinstance(node, str):
                 found[node] = self._whole(last, depth)
-            else:
-                ahead += [(depth + 1, tail, following, child) for following, child in node.items()]
+                continue
+            if symbols >= self.longest:
+                tail, symbols = tail[1:], symbols - 1
+            for symbol, child in node.items():
+                ahead.append((depth + 1, tail + symbol, symbols + 1, child))
         return found
 
-    def _encode_alone(self, word: str) -> list[int]:
+    def _encode_alone(self, word: str) -> bytes:
         last, tail = [""], ""
         for depth, symbol in enumerate([*word[:-1], word[-1] + self.end], 1):
-            tail = (tail + symbol)[-self.longest :]
-            last.append("")
-            last[depth] = self._last_token(tail, len(tail) - len(symbol) + 1, last, depth)
+            tail = tail[1 - self.longest :] + symbol
+            last.append(self._last_token(tail, min(depth, self.longest), last, depth))
         return self._whole(last, len(word))
 
 
@@ -141,9 +150,10 @@ class TextEncoder:
         self.words = PrefixEncoder(model["vocab"], list(map(tuple, model["merges"])), model["end_of_word_suffix"])
         self.rules = Tokenizer.from_file(path)
         special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.special = {text: np.array([k], dtype="<i4").tobytes() for text, k in special.items()}
         self.marks = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
-        self.known = dict(self.special)
+        self.special = {text: struct.pack("<i", k) for text, k in special.items()}
+        self.newer: dict[str, bytes] = dict(self.special)
+        self.older: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[str]:
         """What stands between white space; the text of a special token is a piece of its own."""
@@ -151,21 +161,30 @@ class TextEncoder:
             text = self.marks.sub(r" \g<0> ", text)
         return [p for p in SPACE.split(text) if p] if CONTROL.search(text) else text.split()
 
-    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
-        """Ids of each text."""
-        cut = [self.pieces(text) for text in texts]
-        needed = {piece for pieces in cut for piece in pieces}
-        new = needed.difference(self.known)
-        if len(self.known) > REMEMBERED:
-            self.known = self.special | {piece: self.known[piece] for piece in needed - new}
+    def learn(self, pieces: set[str]) -> None:
+        """Put the ids of ``pieces`` into the newer half of the memory; when it is full, the older half goes."""
+        if len(self.newer) > REMEMBERED:
+            self.older, self.newer = self.newer, dict(self.special)
+        missing = pieces.difference(self.newer)
+        self.newer.update({piece: self.older[piece] for piece in missing if piece in self.older})
         normal, split = self.rules.normalizer.normalize_str, self.rules.pre_tokenizer.pre_tokenize_str
-        words = {piece: [word for word, _ in split(normal(piece))] for piece in new}
+        words = {piece: [word for word, _ in split(normal(piece))] for piece in missing.difference(self.newer)}
         ids = self.words.encode({word for found in words.values() for word in found})
-        packed = {word: np.array(found, dtype="<i4").tobytes() for word, found in ids.items()}
         for piece, found in words.items():
-            self.known[piece] = b"".join([packed[word] for word in found])
-        known = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(known, pieces)), dtype="<i4") for pieces in cut]
+            self.newer[piece] = b"".join([ids[word] for word in found])
+
+    def encode(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
+        """Ids of each text."""
+        start = size = 0
+        for at, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= AT_ONCE or at == len(texts):
+                cut = [self.pieces(t) for t in texts[start:at]]
+                self.learn({piece for pieces in cut for piece in pieces})
+                known = self.newer.__getitem__
+                for pieces in cut:
+                    yield np.frombuffer(b"".join(map(known, pieces)), dtype="<i4")
+                start, size = at, 0
 
 
 @cache
@@ -189,7 +208,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", t
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _worker_encoder(name)
         for batch in batches:
-            yield pd.Series(encoder.encode(batch), dtype=object)
+            yield pd.Series(list(encoder.encode(batch.tolist())), dtype=object)
 
     encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return docs.select(F.col(doc_id).alias("doc_id"), F.pandas_udf(encode, "array<int>")(whole_text(text)).alias("ids"))
@@ -200,11 +219,7 @@ def decoded_text(ids: str | Column, tokenizer_path: str) -> Column:
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = json.load(file)
     named = spec["model"]["vocab"] | {token["content"]: token["id"] for token in spec["added_tokens"]}
-    tokens = np.empty(max(named.values()) + 1, dtype=object)
-    tokens[list(named.values())] = list(named)
-
-    def decode(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda found: " ".join(tokens[found]), na_action="ignore")
-
-    decode.__annotations__ = {"batch": pd.Series, "return": pd.Series}
-    return F.pandas_udf(decode, "string")(ids)
+    of = {k: token for token, k in named.items()}
+    # One constant for the whole vocabulary; Spark reads it once while it plans.
+    tokens = F.from_json(F.lit(json.dumps([of.get(k) for k in range(max(of) + 1)])), "array<string>")
+    return F.array_join(F.transform(ids, lambda k: F.get(tokens, k)), " ")
