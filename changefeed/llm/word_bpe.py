@@ -17,12 +17,10 @@ from tokenizers import Tokenizer
 
 from changefeed.llm.text import whole_text
 
-#: Longer words are encoded by themselves, so that the trie stays small.
-LONGEST_IN_TRIE = 64
 #: Text pieces in each of the two halves of a worker's memory.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Characters of the texts that are encoded at once, a longer text by itself.
-AT_ONCE = 8_000_000
+AT_ONCE = 1_000_000
 #: White space as the tokenizer sees it, to which four control characters don't belong.
 SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 CONTROL = re.compile(r"[\x1c-\x1f]")
@@ -33,9 +31,13 @@ class PrefixEncoder:
 
     The encoding of a word's first symbols is the encoding of fewer symbols and
     one last token.  So the last token says all about a prefix, and words with
-    a common prefix share the work on it: they are put into a trie, which is
-    walked depth first.  At each node the last token is the one that ends there
-    and stays apart from the token before it.
+    a common prefix share the work on it: they form a trie, which is walked
+    depth first.  At each node the last token is the one that ends there and
+    stays apart from the token before it.
+
+    The trie is kept as its sorted words.  That is the order in which a
+    depth-first walk meets them, and what a word shares with the one before it
+    is the path down to the node where they part.
     """
 
     def __init__(self, ids: dict[str, int], merges: Sequence[tuple[str, str]], end: str) -> None:
@@ -74,66 +76,38 @@ class PrefixEncoder:
             else:
                 return True
 
-    def _last_token(self, tail: str, symbols: int, last: list[str], depth: int) -> str:
-        """The last token of the first ``depth`` symbols, which end with the ``symbols`` ones of ``tail``."""
-        ids, start = self.ids, depth - symbols
-        for k in range(symbols):
-            token = tail[k:]
-            if token in ids:
-                pair = last[start + k], token
+    def _last_token(self, prefix: str, depth: int, end: str, last: list[str]) -> str:
+        """The last token of a prefix of ``depth`` letters, given those of all shorter ones; ``end`` closes a word."""
+        for start in range(max(0, depth - self.longest), depth):
+            token = prefix[start:depth] + end
+            if token in self.ids:
+                pair = last[start], token
                 apart = self.apart.get(pair)
                 if apart is None:
-                    apart = self.apart[pair] = not pair[0] or self._apart(*pair)
+                    apart = self.apart[pair] = not start or self._apart(*pair)
                 if apart:
                     return token
-        raise ValueError(f"no token for the end of {tail!r}")
-
-    def _whole(self, last: list[str], depth: int) -> bytes:
-        """Ids of a word from the last tokens of its prefixes."""
-        token = last[depth]
-        out = [self.ids[token]]
-        depth -= len(token) - len(self.end)
-        while depth:
-            token = last[depth]
-            out.append(self.ids[token])
-            depth -= len(token)
-        return struct.pack(f"<{len(out)}i", *reversed(out))
-
-    def encode(self, words: Iterable[str]) -> dict[str, bytes]:
-        """Token ids of every word, as little-endian 32-bit numbers."""
-        trie: dict = {}
-        found = {}
-        for word in words:
-            if len(word) > LONGEST_IN_TRIE:
-                found[word] = self._encode_alone(word)
-                continue
-            node = trie
-            for symbol in word[:-1]:
-                child = node.get(symbol)
-                if child is None:
-                    child = node[symbol] = {}
-                node = child
-            node[word[-1] + self.end] = word
-        last = [""] * (LONGEST_IN_TRIE + 1)
-        ahead = [(1, symbol, 1, child) for symbol, child in trie.items()]
-        while ahead:
-            depth, tail, symbols, node = ahead.pop()
-            last[depth] = self._last_token(tail, symbols, last, depth)
-            if isinstance(node, str):
-                found[node] = self._whole(last, depth)
-                continue
-            if symbols >= self.longest:
-                tail, symbols = tail[1:], symbols - 1
-            for symbol, child in node.items():
-                ahead.append((depth + 1, tail + symbol, symbols + 1, child))
-        return found
-
-    def _encode_alone(self, word: str) -> bytes:
-        last, tail = [""], ""
-        for depth, symbol in enumerate([*word[:-1], word[-1] + self.end], 1):
-            tail = tail[1 - self.longest :] + symbol
-            last.append(self._last_token(tail, min(depth, self.longest), last, depth))
-        return self._whole(last, len(word))
+        raise ValueError(f"no token for {prefix[depth - 1] + end!r}")
+
+    def encode(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Every word with its token ids, as little-endian 32-bit numbers."""
+        last, path = [""], ""
+        for word in sorted(words):
+            shared = 0
+            for a, b in zip(path, word):
+                if a != b:
+                    break
+                shared += 1
+            del last[shared + 1 :]
+            for depth in range(len(last), len(word)):
+                last.append(self._last_token(word, depth, "", last))
+            path = word
+            token, at, ids = self._last_token(word, len(word), self.end, last), len(word) + len(self.end), []
+            while token:
+                ids.append(self.ids[token])
+                at -= len(token)
+                token = last[at]
+            yield word, struct.pack(f"<{len(ids)}i", *reversed(ids))
 
 
 class TextEncoder:
@@ -169,7 +143,7 @@ class TextEncoder:
         self.newer.update({piece: self.older[piece] for piece in missing if piece in self.older})
         normal, split = self.rules.normalizer.normalize_str, self.rules.pre_tokenizer.pre_tokenize_str
         words = {piece: [word for word, _ in split(normal(piece))] for piece in missing.difference(self.newer)}
-        ids = self.words.encode({word for found in words.values() for word in found})
+        ids = dict(self.words.encode({word for found in words.values() for word in found}))
         for piece, found in words.items():
             self.newer[piece] = b"".join([ids[word] for word in found])
 
