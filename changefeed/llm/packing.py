@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from changefeed.llm.byte_bpe import TextEncoder
 from changefeed.llm.text import whole_text
 from changefeed.session import staged
 
 #: Parts of a length group that are numbered apart, so a common length is no single task.
 RANK_PARTS = 256
+#: Cuts a text into the parts that are encoded separately, as the tokenizer does.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Id that ends every document.
 END = b"\0\0\0\0"
 
@@ -94,18 +95,18 @@ def _byte_of_character() -> dict[str, int]:
 
 
 @cache
-def _worker_encoder(tokenizer_file: str) -> TextEncoder:
+def _worker_encoder(tokenizer_file: str) -> tiktoken.Encoding:
     """One encoder per Python worker, over the vocabulary of the tokenizer file.
 
-    Its ids are in the order of its merges, so they serve as merge ranks.
+    Its ids are in the order of its merges, so they serve as merge ranks.  The
+    text of a special token is that token.
     """
     with open(SparkFiles.get(tokenizer_file), encoding="utf-8") as file:
         spec = json.load(file)
-    special = {token["content"] for token in spec["added_tokens"]}
+    special = {token["content"]: token["id"] for token in spec["added_tokens"]}
     of = _byte_of_character()
     ranks = {bytes(map(of.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
-    encoding = tiktoken.Encoding("packing", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
-    return TextEncoder(encoding.encode_ordinary)
+    return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def tokenised_pieces(
@@ -130,7 +131,8 @@ def tokenised_pieces(
     def tokenise(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _worker_encoder(name)
         for batch in batches:
-            yield pd.Series([cut(encoder.ids(text) + END) for text in batch])
+            ids = (encoder.encode_to_numpy(text, allowed_special="all") for text in batch)
+            yield pd.Series([cut(found.astype("<u4").tobytes() + END) for found in ids])
 
     tokenise.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     pieces = F.pandas_udf(tokenise, PIECE)(whole_text(text))
