@@ -186,9 +186,15 @@ class TextEncoder:
         word = piece[1:]
         if word.isalpha():
             return self._part(piece)
+        if (ids := self.memory.get(piece)) is not None:
+            return ids
         if word[:-1].isalpha() and word[-1] in ".,;:!?":
-            return self._part(piece[:-1]) + self._part(piece[-1])
-        return b"".join(map(self._part, parts_of(piece)))
+            ids = self._part(piece[:-1]) + self._part(piece[-1])
+        else:
+            ids = b"".join(map(self._part, parts_of(piece)))
+        if len(piece) <= 32:
+            self.memory.put(piece, ids)
+        return ids
 
     def _part(self, part: str) -> bytes:
         ids = self.memory.get(part)
