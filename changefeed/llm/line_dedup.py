@@ -84,7 +84,10 @@ def near_repeats(distinct: DataFrame, lines: DataFrame) -> DataFrame:
         lines.join(related, ["id", "place"]).select("id", "place", "line").dropDuplicates(["id"]), "related-lines"
     )
     keyed = staged(
-        texts.select("id", "place", F.inline(variants(F.col("line"), word_count(F.col("line"))))), "line-variants"
+        texts.repartition("id").select(
+            "id", "place", F.inline(bind(word_count(F.col("line")), lambda n: variants(F.col("line"), n)))
+        ),
+        "line-variants",
     )
     first = keyed.groupBy("rest", "gap").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
     whole = F.min(F.when(F.col("gap") == 0, F.col("first")))
