@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefeed.llm.text import whole_text
@@ -24,12 +24,20 @@ PREFIXES = (4, 5)
 #: At most so many labelled texts of each label are learned from, and none longer than so many characters.
 SAMPLE_TEXTS = 1500
 SAMPLE_CHARACTERS = 20_000
+#: Tokens, counted up to the longest text's, that are scored at once; a longer text is scored by itself.
+AT_ONCE = 250_000
 #: Tokens of one training sequence.
 WINDOW = 64
 
 SCORED = "score double, spans array<struct<kind:string,start:int,end:int>>"
 
 
+def tokens_of(text: str) -> list[str]:
+    """Tokens in lower case, found in the text as it is: lower-casing can split a letter in two."""
+    lower = text.lower()
+    return TOKEN.findall(lower) if len(lower) == len(text) else [t.lower() for t in TOKEN.findall(text)]
+
+
 def features(word: str) -> list[int]:
     """Places of a word's weights: the word itself and its beginnings."""
     names = [f"={word}", *(word[:n] for n in PREFIXES if len(word) >= n)]
@@ -113,7 +121,7 @@ def fit(texts: list[str], toxic: list[bool], rounds: int = 30, rate: float = 0.5
     All windows take part.  Without any toxic text the field calls every token
     clean.
     """
-    tokens, toxic = without_near_copies([TOKEN.findall(text.lower()) for text in texts], toxic)
+    tokens, toxic = without_near_copies([tokens_of(text) for text in texts], toxic)
     bad = label_words(tokens, toxic)
     windows = [(t[k : k + WINDOW], y) for t, y in zip(tokens, toxic) for k in range(0, len(t), WINDOW)]
     if not bad or not windows:
@@ -173,12 +181,12 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
 def score_texts(texts: pd.Series, model: ToxicityField, known: dict[str, float]) -> pd.DataFrame:
     """Scores and toxic spans of a batch of texts; ``known`` remembers the emissions of words."""
     scores, spans = np.zeros(len(texts)), [[] for _ in range(len(texts))]
-    tokens = [TOKEN.findall(text.lower()) for text in texts]
+    tokens = [tokens_of(text) for text in texts]
     order = np.argsort([-len(t) for t in tokens], kind="stable")
     start = 0
     while start < len(order) and tokens[order[start]]:
         longest = len(tokens[order[start]])
-        group = order[start : start + max(1, 4_000_000 // longest)]  # bounds the matrix, not the texts
+        group = order[start : start + max(1, AT_ONCE // longest)]
         start += len(group)
         lengths = np.array([len(tokens[i]) for i in group])
         emissions = np.full((len(group), longest), -40.0)
@@ -198,13 +206,8 @@ def score_texts(texts: pd.Series, model: ToxicityField, known: dict[str, float])
     return pd.DataFrame({"score": scores, "spans": spans})
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityField, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Score every whole text.
-
-    Returns one row per input row: ``doc_id``, ``score`` (the highest marginal
-    probability of a toxic token, 0 to 1) and ``spans`` (kind, start, end of the
-    tokens that are likelier toxic than not).  Null and empty texts score 0.
-    """
+def toxicity_of(text: str | Column, model: ToxicityField) -> Column:
+    """``score`` and ``spans`` of a text column, as :func:`score_toxicity` gives them."""
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known: dict[str, float] = {}
@@ -212,5 +215,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityField, doc_id: str = "doc_id"
             yield score_texts(batch, model, known)
 
     score.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    scored = docs.select(F.col(doc_id).alias("doc_id"), F.pandas_udf(score, SCORED)(whole_text(text)).alias("s"))
+    return F.pandas_udf(score, SCORED)(whole_text(text))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityField, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Score every whole text.
+
+    Returns one row per input row: ``doc_id``, ``score`` (the highest marginal
+    probability of a toxic token, 0 to 1) and ``spans`` (kind, start, end of the
+    tokens that are likelier toxic than not).  Null and empty texts score 0.  An
+    empty table gives an empty result.
+    """
+    scored = docs.select(F.col(doc_id).alias("doc_id"), toxicity_of(text, model).alias("s"))
     return scored.select("doc_id", "s.score", "s.spans")

@@ -4,11 +4,14 @@ import base64
 import hashlib
 import os
 import random
+import time
 
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from changefeed.llm import (
@@ -199,9 +202,9 @@ def test_secrets_by_pattern_and_by_structure():
 
 
 def test_keys_over_several_lines():
-    # The key is made up for the test: two numbers in the structure of a key.
+    # The key is made up for the test: a version and two numbers in the structure of a private key.
     number = b"\x02\x81\x90" + b"k" * 144
-    key = base64.b64encode(b"\x30\x82\x01\x26" + 2 * number).decode()
+    key = base64.b64encode(b"\x30\x82\x01\x29\x02\x01\0" + 2 * number).decode()
     lines = [key[k : k + 64] for k in range(0, len(key), 64)]
     assert len(lines[-1]) < 64
     for gap in ("\n", "\r\n", "\\n", "\\\\n", "\\r\\n", "\n    "):
@@ -292,7 +295,7 @@ def test_all_toxic_documents_leave_the_corpus(spark, tmp_path, monkeypatch):
     spark.createDataFrame([(0, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     docs = spark.createDataFrame([(k, "text") for k in range(10)], "doc_id long, text string")
     monkeypatch.setattr(toxicity, "fit_on_labels", lambda docs, labels: None)
-    monkeypatch.setattr(toxicity, "score_toxicity", lambda docs, model: docs.withColumn("score", F.col("doc_id") / 10))
+    monkeypatch.setattr(toxicity, "toxicity_of", lambda text, model: F.struct((F.col("doc_id") / 10).alias("score")))
     left = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()
     assert sorted(r["doc_id"] for r in left) == [0, 1, 2]
 
@@ -306,3 +309,32 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark, docs, no_docs
     assert row["model"] > row["base"] + 1000 and row[2] == 61
     assert class_model.score_texts(docs, learn=F.lit(False)).where("n_known = 0").count() == len(TEXTS)
     assert class_model.score_texts(no_docs, learn=F.lit(True)).isEmpty()
+
+
+def test_public_keys_and_odd_token_headers_are_no_secrets():
+    # Keys and tokens are made up for the test.
+    number = b"\x02\x81\x90" + b"k" * 144
+    public = base64.b64encode(b"\x30\x82\x01\x26" + 2 * number).decode()
+    field = b"\0\0\0\x07ssh-rsa"
+    assert secret_scan.secret_spans(f"a {public} ssh-rsa {base64.b64encode(field * 3).decode()}") == []
+    nested = base64.urlsafe_b64encode(b'{"a":' + b"[" * 100_000).decode().rstrip("=")
+    assert secret_scan.secret_spans(f"{nested}.eyJh.b") == []
+    start = time.perf_counter()
+    assert secret_scan.secret_spans("eyJ" * 300_000) == []
+    assert time.perf_counter() - start < 20
+
+
+def test_toxic_offsets_behind_letters_that_grow_in_lower_case():
+    model = toxicity.ToxicityField()
+    model.weights[toxicity.features("gruffle")] = 20.0
+    text = "\u0130stanbul is a gruffle city"
+    found = toxicity.score_texts(pd.Series([text]), model, {})["spans"][0]
+    assert [text[a:b] for _, a, b in found] == ["gruffle"]
+
+
+def test_special_token_text_is_one_id(spark):
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    rows = spark.createDataFrame([(1, "a<|endoftext|> b's  c" + " " * 9)], "doc_id bigint, text string")
+    packed = packing.pack(rows, path, keep_ids=True).first()
+    ids = Tokenizer.from_file(path).encode(rows.first()["text"], add_special_tokens=False).ids
+    assert list(memoryview(packed["ids"]).cast("I")) == [*ids, 0]
