@@ -23,7 +23,7 @@ ASSIGNMENT = re.compile(
 ACCESS_ID = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 #: Three base64url parts, the first of which starts an object with a text key.
-SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]*\.[A-Za-z0-9_-]*")
+SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]*\.[A-Za-z0-9_-]*")
 #: Line breaks and slashes may be escaped, as in JSON and in environment settings.
 KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|\\+[nrt/])+)-----END \1-----")
 ESCAPED_SPACE = re.compile(r"\\+[nrt]|\\+(?=/)|\s")
@@ -63,23 +63,19 @@ def decoded(candidate: str) -> Iterator[bytes]:
 
 
 def is_key_encoding(data: bytes) -> bool:
-    """Whether ``data`` has the nested lengths of an encoded key.
+    """Whether ``data`` has the nested lengths of an encoded private key.
 
     That is an ASN.1 sequence that fills the data and whose members fill it in
-    turn, or a list of length-prefixed fields whose first names a key type.
+    turn.  It begins with a version number, or holds an algorithm and encrypted
+    bytes; public keys, certificates and signatures begin otherwise.
     """
     if data.startswith(b"openssh-key-v1\0"):
         return True
-    if data[:4] in (b"\0\0\0\x07", b"\0\0\0\x0b") and data[4:8] in (b"ssh-", b"ecds"):
-        return _fields_fill(data)
-    return data[:1] == b"\x30" and _members_fill(data)
-
-
-def _fields_fill(data: bytes) -> bool:
-    at = 0
-    while at + 4 <= len(data):
-        at += 4 + int.from_bytes(data[at : at + 4])
-    return at == len(data)
+    members = _members(data) if data[:1] == b"\x30" else []
+    if len(members) < 2:
+        return False
+    (tag, length), (following, _) = members[:2]
+    return (tag == 0x02 and length == 1) or (len(members) == 2 and (tag, following) == (0x30, 0x04))
 
 
 def _length(data: bytes, at: int) -> tuple[int, int]:
@@ -95,18 +91,20 @@ def _length(data: bytes, at: int) -> tuple[int, int]:
     return int.from_bytes(data[at + 1 : at + 1 + size]), at + 1 + size
 
 
-def _members_fill(data: bytes) -> bool:
+def _members(data: bytes) -> list[tuple[int, int]]:
+    """Tag and length of each member of an ASN.1 sequence; none unless they fill it and it fills the data."""
     length, at = _length(data, 1)
     if length < 8 or at + length != len(data):
-        return False
-    members = 0
+        return []
+    members = []
     while at < len(data):
         tag = data[at]
         length, body = _length(data, at + 1)
         if length < 0 or tag not in (0x02, 0x03, 0x04, 0x05, 0x06, 0x30, 0xA0, 0xA1):
-            return False
-        at, members = body + length, members + 1
-    return at == len(data) and members >= 2
+            return []
+        members.append((tag, length))
+        at = body + length
+    return members if at == len(data) else []
 
 
 def encoded_values(text: str) -> Iterator[tuple[int, int, str]]:
@@ -144,7 +142,7 @@ def is_token_header(part: str) -> bool:
     """Whether a base64url part decodes to a JSON object that names an algorithm."""
     try:
         head = json.loads(base64.urlsafe_b64decode(part + "=" * (-len(part) % 4)))
-    except ValueError:
+    except (ValueError, RecursionError):  # text that is no JSON, or nested too deeply for a header
         return False
     return isinstance(head, dict) and isinstance(head.get("alg"), str)
 
