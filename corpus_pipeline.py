@@ -19,9 +19,8 @@ from changefeed.session import staged
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the folder's labels, doesn't reject."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
-    scores = toxicity.score_toxicity(docs, toxicity.fit_on_labels(docs, labels))
-    rejected = scores.where(F.col("score") >= toxicity.TOXIC).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    model = toxicity.fit_on_labels(docs, labels)
+    return docs.where(toxicity.toxicity_of("text", model)["score"] < toxicity.TOXIC)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
