@@ -11,9 +11,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, VariantType
 
-from changefeed.schemas import WIRE_FIELDS, WIRE_SCHEMA
+from changefeed.schemas import WIRE_SCHEMA
 
 # Accepted event-time text: a date, optionally 'T' or a space and HH:MM with
 # optional :SS and fraction, optionally a 'Z' or +-HH:MM zone; blanks around it
@@ -23,19 +23,63 @@ EVENT_TIME_PATTERN = (
 )
 
 
+# Text that a wrong member may leave in a text field: an object, a list, or a
+# number that the parser writes in its own way, such as 1.5 for 1.50.
+INEXACT_TEXT = r"^(?:[\[{]|0$|-?\d+[.eE]|-?Inf|NaN)"
+# Everything up to a number outside quotes, and the number.
+BARE_NUMBER = r'\G((?:[^"\-0-9]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def parse_wire(value: Column, schema: StructType = WIRE_SCHEMA) -> Column:
     """Parse a message body against a fixed schema; null unless the whole body is one valid JSON object.
 
     The parser stops after the first value and so accepts text behind it.  The
     body is therefore parsed as the first of two list members, and counts only
-    if the second, a known end mark, is found right after it.
+    if the second is found right after it.  That one is a hash of the body,
+    which the body itself can't hold.
+
+    A text field takes text, or the literal of a number or boolean; an object or
+    a list there gives null.
     """
-    body = F.concat(F.lit("["), value.cast("string"), F.lit(',{"_end":true}]'))
-    marked = StructType([*schema.fields, StructField("_end", BooleanType())])
+    text = value.cast("string")
+    mark = F.xxhash64(text)
+    body = F.concat(F.lit("["), text, F.lit(',{"_end":'), mark.cast("string"), F.lit("}]"))
+    marked = StructType([*schema.fields, StructField("_end", LongType())])
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     members = F.array(F.from_json(body, ArrayType(marked), strict))
-    whole = F.transform(members, lambda m: F.when((F.size(m) == 2) & F.get(m, F.lit(1))["_end"], F.get(m, F.lit(0))))
-    return F.get(whole, F.lit(0))
+    whole = F.transform(
+        members, lambda m: F.when((F.size(m) == 2) & (F.get(m, F.lit(1))["_end"] == mark), F.get(m, F.lit(0)))
+    )
+
+    def exact(row: Column, name: str) -> Column:
+        found = row[name]
+        return F.when(found.rlike(INEXACT_TEXT), literal_text(text, name)).otherwise(found)
+
+    def fields(row: Column) -> Column:
+        texts = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+        return F.when(
+            row.isNotNull(), F.struct(*[(exact(row, n) if n in texts else row[n]).alias(n) for n in schema.names])
+        )
+
+    return F.get(F.transform(whole, fields), F.lit(0))
+
+
+def _member(text: Column, name: str) -> Column:
+    """One member of a JSON object with its kind."""
+    return F.from_json(text, StructType([StructField(name, VariantType())]))[name]
+
+
+def literal_text(text: Column, name: str) -> Column:
+    """A member's text, or a number's or boolean's literal as it stands in the body; else null."""
+    # Numbers are put into quotes, so that they are read as text.
+    member = _member(F.regexp_replace(text, BARE_NUMBER, '$1"$2"'), name)
+    nested = F.schema_of_variant(member).rlike("^(?:OBJECT|ARRAY)")
+    return F.when(~nested, F.try_variant_get(member, "$", "string"))
+
+
+def is_boolean(value: Column, name: str) -> Column:
+    """Whether a member of a message body is true or false."""
+    return F.coalesce(F.schema_of_variant(_member(value.cast("string"), name)) == "BOOLEAN", F.lit(False))
 
 
 def event_time_from_text(text: Column) -> Column:
@@ -89,6 +133,3 @@ def decode_messages(
     if raw_time_col:
         cols.append(F.col("_wire.event_time").alias(raw_time_col))
     return messages.select(*keep, parsed).select(*cols)
-
-
-__all__ = ["WIRE_FIELDS", "decode_messages", "parse_wire", "event_time_from_text", "body_is_object"]

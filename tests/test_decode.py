@@ -199,3 +199,25 @@ def test_folder_and_file_of_messages_stream_the_same_rows(spark, sf0001, tmp_pat
         query.awaitTermination(120)
         counts.append(spark.read.parquet(out).count())
     assert counts[0] == counts[1] > 0
+
+
+def test_kinds_are_strict_and_literals_exact(spark):
+    # Bodies made up for the test.
+    bodies = [
+        '{"event_id":{"a":1},"op":[1],"user_id":1.50,"status":true}',
+        '{"event_id":"{\\"a\\":1}","op":"[","user_id":"1.50","status":-0}',
+        '{"event_id":1e5,"x":{"op":7.0},"op":0,"user_id":"a \\" 1.0","status":12345678901234567890.10}',
+        '{"event_id":"e"},{"_end":true}] rubbish',
+        '{"event_id":"e","list":[{"_end":true}]}',
+        '{"event_id":"e"} {}',
+    ]
+    rows = spark.createDataFrame([(b,) for b in bodies], "value string")
+    got = [tuple(r) for r in decode_messages(rows, keep=()).select("event_id", "op", "user_id", "status").collect()]
+    assert got == [
+        (None, None, "1.50", "true"),
+        ('{"a":1}', "[", "1.50", "-0"),
+        ("1e5", "0", 'a " 1.0', "12345678901234567890.10"),
+        (None, None, None, None),
+        ("e", None, None, None),
+        (None, None, None, None),
+    ]
