@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changefeed.functions.decode import decode_messages
 from changefeed.operators.validate import valid_events
+from changefeed.schemas import STATE_COLUMNS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -50,17 +51,17 @@ def state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "orders_current")
 
 
-# Table definitions of the lake: event log, state table and day-partitioned metrics.
+# Table definitions of the lake: event log by micro-batch, state table by part, metrics by day.
 TABLE_DDL = {
     "orders_bronze": (
         "event_id STRING, op STRING, order_id BIGINT, user_id STRING, amount BIGINT, status STRING, "
-        "event_time TIMESTAMP, ingest_time TIMESTAMP",
-        None,
+        "event_time TIMESTAMP, ingest_time TIMESTAMP, batch BIGINT",
+        "batch",
     ),
-    "orders_current": (
+    "orders_current_parts": (
         "order_id BIGINT, user_id STRING, amount BIGINT, status STRING, event_time TIMESTAMP, "
-        "last_event_id STRING, updated_at TIMESTAMP",
-        None,
+        "last_event_id STRING, updated_at TIMESTAMP, key_partition INT",
+        "key_partition",
     ),
     "orders_status_metrics_5m": (
         "window_start TIMESTAMP, window_end TIMESTAMP, status STRING, order_count BIGINT, "
@@ -73,17 +74,27 @@ TABLE_DDL = {
 def create_tables(spark: SparkSession, database: str, location: str) -> list[str]:
     """Create the database and the three lake tables under ``location`` if absent.
 
-    Parquet tables cannot partition by a ``days()`` transform, so the metrics
+    The state table is a view of its parts, without the rows that mark empty
+    ones (see :mod:`changefeed.sources.state`).  Parquet tables cannot partition by a ``days()`` transform, so the metrics
     table carries a ``window_day`` column (the date of ``window_start``) as its
     partition.  Returns the qualified table names.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     names = []
     for name, (columns, partition) in TABLE_DDL.items():
-        parted = f" PARTITIONED BY ({partition})" if partition else ""
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet{parted} "
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet PARTITIONED BY ({partition}) "
             f"LOCATION '{location.rstrip('/')}/{name}'"
         )
-        names.append(f"{database}.{name}")
+        names.append(f"{database}.{name.removesuffix('_parts')}")
+    spark.sql(
+        f"CREATE VIEW IF NOT EXISTS `{database}`.orders_current AS SELECT {', '.join(STATE_COLUMNS)} "
+        f"FROM `{database}`.orders_current_parts WHERE order_id IS NOT NULL OR key_partition IS NULL"
+    )
     return names
+
+
+def find_partitions(spark: SparkSession, database: str) -> None:
+    """Make partitions that jobs wrote by their path known to the lake tables."""
+    for name in ("orders_bronze", "orders_current_parts"):
+        spark.sql(f"ALTER TABLE `{database}`.`{name}` RECOVER PARTITIONS")

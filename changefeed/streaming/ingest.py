@@ -8,9 +8,8 @@ checkpoint:
   merges each order's latest change into the state table;
 * the dead-letter query writes every rejected message as a JSON record.
 
-Both writes of a batch are addressed by its batch id, so a batch retried
-after a failure replaces its own log rows and state version instead of
-duplicating them.  The job waits for both queries and raises if either fails.
+A batch retried after a failure replaces its own log rows, and its merge
+leaves state rows that hold its changes as they are.  The job waits for both queries and raises if either fails.
 """
 
 from __future__ import annotations
@@ -25,10 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 from changefeed.functions.decode import decode_messages
 from changefeed.functions.encode import dead_letter_json
 from changefeed.operators.latest import latest_per_key
-from changefeed.operators.merge import apply_changes
 from changefeed.operators.validate import invalid_events, valid_events
 from changefeed.schemas import LOG_COLUMNS, STATE_SCHEMA, WIRE_FIELDS
-from changefeed.sources.sinks import StateStore, append_log, folder_has_files
+from changefeed.sources.sinks import append_log, folder_has_files, has_batch, start_log
+from changefeed.sources.state import PARTS, create_state, merge_into_state
 
 
 @dataclass
@@ -52,7 +51,8 @@ class IngestBatch:
     """
 
     log_dir: str
-    store: StateStore
+    state_dir: str
+    parts: int = PARTS
     timings: list[BatchTiming] = field(default_factory=list)
     count_changes: bool = False
 
@@ -63,15 +63,12 @@ class IngestBatch:
             return
         batch = batch.persist()
         try:
+            repeated = has_batch(batch.sparkSession, self.log_dir, batch_id)
             t0 = time.perf_counter()
             append_log(batch, self.log_dir, batch_id)
             t1 = time.perf_counter()
             t2 = time.perf_counter()
-            chosen = latest_per_key(batch.select(*WIRE_FIELDS))
-            state = self.store.read(below=batch_id)
-            if state is None:
-                state = batch.sparkSession.createDataFrame([], STATE_SCHEMA)
-            self.store.write(apply_changes(state, chosen), batch_id)
+            merge_into_state(latest_per_key(batch.select(*WIRE_FIELDS)), self.state_dir, self.parts, repeated)
             t3 = time.perf_counter()
             if self.count_changes:
                 sizes = batch.agg(F.count("*").alias("n"), F.count_distinct("order_id").alias("k")).first()
@@ -113,11 +110,15 @@ def refuse_fresh_checkpoint(spark: SparkSession, checkpoint: str, *targets: str)
             raise RuntimeError(f"{target} already holds output but {checkpoint} has no progress; resume it instead")
 
 
-def start_dead_letters(invalid: DataFrame, sink_dir: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+def dead_letters(events: DataFrame) -> DataFrame:
+    """The rejected events as JSON records (``value``)."""
+    return invalid_events(events).select(dead_letter_json(*WIRE_FIELDS, "ingest_time").alias("value"))
+
+
+def start_dead_letters(events: DataFrame, sink_dir: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Write rejected messages as JSON text under their own checkpoint."""
-    records = invalid.select(dead_letter_json(*WIRE_FIELDS, "ingest_time").alias("value"))
     return (
-        records.writeStream.format("text")
+        dead_letters(events).writeStream.format("text")
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start(sink_dir)
@@ -130,15 +131,22 @@ def run_ingest(
     paths: IngestPaths,
     initial_state: DataFrame | None,
     trigger: dict | None = None,
+    initial_log: DataFrame | None = None,
 ) -> IngestBatch:
     """Run both ingest queries until the trigger finishes (``availableNow`` by default).
 
-    Raises if either query fails, so a broken dead-letter sink stops the job.
+    The first run starts the state table with ``initial_state`` and the event log
+    with ``initial_log``; later ones continue with what is stored.  Raises if either query fails, so a broken
+    dead-letter sink stops the job.
     """
     trigger = trigger or {"availableNow": True}
     refuse_fresh_checkpoint(spark, f"{paths.checkpoint_dir}/ingest", paths.log_dir, paths.state_dir)
     events = decoded_stream(messages)
-    handler = IngestBatch(paths.log_dir, StateStore(spark, paths.state_dir, initial_state))
+    if not folder_has_files(spark, f"{paths.checkpoint_dir}/ingest"):
+        create_state(spark.createDataFrame([], STATE_SCHEMA) if initial_state is None else initial_state, paths.state_dir)
+        if initial_log is not None:
+            start_log(initial_log, paths.log_dir)
+    handler = IngestBatch(paths.log_dir, paths.state_dir)
     main = (
         valid_events(events)
         .select(*LOG_COLUMNS)
@@ -147,7 +155,7 @@ def run_ingest(
         .trigger(**trigger)
         .start()
     )
-    dlq = start_dead_letters(invalid_events(events), paths.dlq_dir, f"{paths.checkpoint_dir}/dlq", trigger)
+    dlq = start_dead_letters(events, paths.dlq_dir, f"{paths.checkpoint_dir}/dlq", trigger)
     wait_all(main, dlq)
     return handler
 

@@ -1,15 +1,19 @@
 """The ingest job: stream output, row accounting, retries, empty batches and checkpoint guards."""
 
+import datetime as dt
 import json
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from changefeed.operators.merge import apply_changes
 from changefeed.operators.validate import valid_events
 from changefeed.plans import decoding, state, streams
-from changefeed.schemas import LOG_COLUMNS, STATE_SCHEMA
-from changefeed.sources.sinks import StateStore, read_log
+from changefeed.schemas import LOG_COLUMNS, RAW_SCHEMA, STATE_SCHEMA
+from changefeed.sources.sinks import read_log
+from changefeed.sources.state import create_state, merge_into_state, read_state
 from changefeed.streaming.ingest import IngestBatch, IngestPaths, refuse_fresh_checkpoint
 
 
@@ -42,21 +46,21 @@ def _batch(spark, rows):
 
 
 def test_retried_batch_adds_no_duplicates_and_empty_batch_writes_nothing(spark):
-    import datetime as dt
-
     root = tempfile.mkdtemp(prefix="ingest-retry-")
     paths = IngestPaths.under(root)
-    handler = IngestBatch(paths.log_dir, StateStore(spark, paths.state_dir, None))
+    create_state(spark.createDataFrame([], STATE_SCHEMA), paths.state_dir)
+    handler = IngestBatch(paths.log_dir, paths.state_dir)
     t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     batch = _batch(spark, [("a", "c", 1, "u", 1, "S", t), ("b", "u", 1, "u", 2, "S", t + dt.timedelta(seconds=1))])
     handler(batch, 0)
+    merged = read_state(spark, paths.state_dir).collect()
     handler(batch, 0)
     handler(_batch(spark, []), 1)
     assert read_log(spark, paths.log_dir).count() == 2
     assert len(handler.timings) == 2
-    final = StateStore(spark, paths.state_dir, None)
-    assert final.versions() == [0]
-    assert [r["last_event_id"] for r in final.read().collect()] == ["b"]
+    # The time of the last write stays too: the second run wrote no state.
+    assert read_state(spark, paths.state_dir).collect() == merged
+    assert [r["last_event_id"] for r in merged] == ["b"]
 
 
 def test_fresh_checkpoint_over_existing_output_is_refused(spark):
@@ -96,3 +100,48 @@ def test_create_tables_is_idempotent(spark):
     assert create_tables(spark, "changefeed_test_lake", root) == names
     assert spark.table("changefeed_test_lake.orders_status_metrics_5m").columns[-1] == "window_day"
     assert spark.table("changefeed_test_lake.orders_current").count() == 0
+
+
+def _part_files(path):
+    return {p.name: sorted(f.name for f in p.glob("*.parquet")) for p in Path(path).glob("key_partition=*")}
+
+
+def test_merge_rewrites_only_changed_parts(spark, tmp_path):
+    path = str(tmp_path / "state")
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(k, "u", 1, "PAID", t, f"e{k}", t) for k in (0, 1, 2, 3, 5, -1)] + [(None,) * 6 + (t,)]
+    create_state(spark.createDataFrame(rows, STATE_SCHEMA), path, parts=4)
+    before = _part_files(path)
+    later = t + dt.timedelta(hours=1)
+    changes = spark.createDataFrame(
+        [("d2", "d", 2, None, None, None, later), ("old", "u", 3, "x", 9, "PAID", t - dt.timedelta(hours=1)),
+         ("n9", "c", 9, "v", 2, "CREATED", later), ("u1", "u", 1, "w", 3, "SHIPPING", later)],
+        "event_id string, op string, order_id bigint, user_id string, amount bigint, status string, event_time timestamp",
+    )
+    want = apply_changes(read_state(spark, path), changes).drop("updated_at").collect()
+    report = {r["key_partition"]: tuple(r)[1:] for r in merge_into_state(changes, path, parts=4)}
+    assert report == {1: (1, 1, 0, 3), 2: (0, 0, 1, 0)}
+    after = _part_files(path)
+    assert {p for p in before if before[p] != after[p]} == {"key_partition=1", "key_partition=2"}
+    key = lambda r: str(tuple(r))
+    assert sorted(read_state(spark, path).drop("updated_at").collect(), key=key) == sorted(want, key=key)
+    assert merge_into_state(changes, path, parts=4, repeated=True) == []
+    assert _part_files(path) == after
+
+
+def test_resumed_batches_keep_their_ids_and_offsets(spark, tmp_path):
+    # Messages and progress made up for the test: batch 3 was planned but not finished.
+    body = '{"event_id":"e%d","op":"c","order_id":%d}'
+    raw = [(p, o, None, body % (o, o % 4) if o % 5 else "no JSON", "orders_raw", None) for p in (0, 1) for o in range(20)]
+    spark.createDataFrame(raw + raw[:7] + raw[12:14], RAW_SCHEMA).write.parquet(f"{tmp_path}/orders_raw.parquet")
+    progress = [("orders_bronze_current", 2, 0, 0, 10, True), ("orders_bronze_current", 3, 0, 10, 15, False),
+                ("orders_bronze_current", 3, 1, 0, 4, False), ("orders_dlq", 8, 0, 0, 20, True)]
+    spark.createDataFrame(
+        progress,
+        "query_name string, batch_id bigint, kafka_partition int, start_offset bigint, end_offset bigint, committed boolean",
+    ).write.parquet(f"{tmp_path}/stream_checkpoints.parquet")
+    spark.createDataFrame([], STATE_SCHEMA).write.parquet(f"{tmp_path}/orders_current.parquet")
+    got = {tuple(r) for r in streams.resumed_ingest_batches(spark, str(tmp_path)).collect()}
+    assert got == {(3, True, 9, 7, 4), (4, False, 21, 17, 4)}
+    assert streams.resume_ingest_after_stop(spark, str(tmp_path)).count() == 24
+    assert streams.resume_dead_letters_after_stop(spark, str(tmp_path)).count() == 4
