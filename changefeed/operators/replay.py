@@ -40,7 +40,7 @@ _COUNTERS = {
 }
 
 
-def _fold_expression(batch_type: str) -> str:
+def _fold_expression(batch_type: str, steps: bool) -> str:
     """SQL text of the per-key fold over ``changes`` starting from ``stored``."""
     guard = "(r.event_time IS NOT NULL AND x.event_time IS NOT NULL AND x.event_time >= r.event_time)"
     new_row = (
@@ -69,10 +69,16 @@ def _fold_expression(batch_type: str) -> str:
     parts += [f"'{name}', acc.{name} + {expr}" for name, expr in counts.items()]
     parts.append(f"'deleted_batch', CASE WHEN {deleted_now} THEN x.batch ELSE acc.deleted_batch END")
     parts.append(f"'deleted_time', CASE WHEN {deleted_now} THEN x.event_time ELSE acc.deleted_time END")
+    step_type = f"array<struct<batch:{batch_type},inserts:bigint,deletes:bigint>>"
+    if steps:
+        step = f"named_struct('batch', x.batch, 'inserts', {counts['n_insert']}, 'deletes', {counts['n_delete']})"
+        moved = f"{counts['n_insert']} + {counts['n_delete']} > 0"
+        parts.append(f"'steps', CASE WHEN {moved} THEN concat(acc.steps, array({step})) ELSE acc.steps END")
     zero = (
         "named_struct('rows', stored, "
         + ", ".join(f"'{name}', 0L" for name in counts)
-        + f", 'deleted_batch', CAST(NULL AS {batch_type}), 'deleted_time', CAST(NULL AS TIMESTAMP))"
+        + f", 'deleted_batch', CAST(NULL AS {batch_type}), 'deleted_time', CAST(NULL AS TIMESTAMP)"
+        + (f", 'steps', CAST(array() AS {step_type}))" if steps else ")")
     )
     return f"aggregate(changes, {zero}, (acc, x) -> named_struct({', '.join(parts)}))"
 
@@ -82,6 +88,7 @@ def replay_trace(
     changes: DataFrame,
     batch_col: str,
     stamp: Column | None = None,
+    steps: bool = False,
 ) -> DataFrame:
     """Per key: the fold result.
 
@@ -93,7 +100,8 @@ def replay_trace(
 
     Returns ``order_id, result`` where ``result`` holds ``rows`` (the key's
     final stored rows), one counter per outcome, and ``deleted_batch`` /
-    ``deleted_time`` of the last accepted delete.
+    ``deleted_time`` of the last accepted delete.  With ``steps`` it also has an
+    array of that name with ``batch``, ``inserts`` and ``deletes`` of each batch that had any.
     """
     batch_type = changes.schema[batch_col].dataType.simpleString()
     chosen = latest_per_key(changes.filter(F.col("order_id").isNotNull()), ["order_id", batch_col])
@@ -120,7 +128,7 @@ def replay_trace(
             F.coalesce(F.col("changes"), F.expr(f"CAST(array() AS {changes_type(per_key)})")).alias("changes"),
             F.coalesce(F.col("stored"), empty_rows).alias("stored"),
         )
-    return joined.select("order_id", F.expr(_fold_expression(batch_type)).alias("result"))
+    return joined.select("order_id", F.expr(_fold_expression(batch_type, steps)).alias("result"))
 
 
 def changes_type(per_key: DataFrame) -> str:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changefeed.functions.decode import body_is_object
-from changefeed.operators.metrics import METRIC_COLUMNS, tag_late_rows, watermarked_batches, window_metrics
+from changefeed.operators.metrics import tag_late_rows, watermarked_batches, window_metrics
 from changefeed.operators.validate import is_valid
 from changefeed.schemas import KNOWN_STATUSES
 from changefeed.session import new_run_dir, use_utc
-from changefeed.sources.tables import accepted_messages, decoded_messages, raw_messages
+from changefeed.sources.tables import accepted_messages, decoded_messages
 from changefeed.streaming.metrics import read_metrics_table
 
 
@@ -122,19 +122,3 @@ def window_volume_outliers(spark: SparkSession, data_dir: str, k: float = 5.0) -
         .select("window_start", "status", "order_count",
                 F.col("median_count").cast("double"), F.col("mad").cast("double"))
     )
-
-
-def metric_rows(df: DataFrame) -> DataFrame:
-    return df.select(*METRIC_COLUMNS)
-
-
-__all__ = [
-    "status_metrics_5m_batch",
-    "status_metrics_5m_hourly_stream",
-    "late_dropped_events",
-    "daily_status_totals",
-    "validated_status_metrics_5m",
-    "dead_letter_rate_5m",
-    "window_volume_outliers",
-    "raw_messages",
-]

@@ -34,9 +34,8 @@ def repair_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_windows(events: DataFrame) -> DataFrame:
     """The metrics of all windows that ended at least ``DELAY`` before the newest event."""
-    newest = events.agg(F.max("event_time").alias("newest"))
-    windows = window_metrics(events)
-    return windows.join(newest, F.col("window_end") <= F.col("newest") - F.expr(DELAY)).select(*METRIC_COLUMNS)
+    newest = events.agg(F.max("event_time")).scalar()
+    return window_metrics(events).where(F.col("window_end") <= newest - F.expr(DELAY)).select(*METRIC_COLUMNS)
 
 
 def replace_days(spark: SparkSession, windows: DataFrame, table_dir: str) -> None:

@@ -40,7 +40,8 @@ def append_hourly_log(spark: SparkSession, changes: DataFrame, log_dir: str) ->
     return spark.read.parquet(log_dir)
 
 
-def _replayed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def replayed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's valid messages as a new event log, tagged with their batch hour."""
     use_utc(spark)
     log_dir = f"{new_run_dir(spark, 'hourly-replay')}/orders_bronze"
     return append_hourly_log(spark, hourly_changes(spark, data_dir), log_dir)
@@ -48,19 +49,19 @@ def _replayed_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_hourly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final state after the hourly micro-batches, starting from the stored state."""
-    log = _replayed_log(spark, data_dir)
+    log = replayed_log(spark, data_dir)
     return replay_changes(state_table(spark, data_dir), log, "batch_hour").select(*STATE_COLUMNS)
 
 
 def merge_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserts, updates, deletes and ignored changes over the hourly replay."""
-    log = _replayed_log(spark, data_dir)
+    log = replayed_log(spark, data_dir)
     return outcome_totals(replay_trace(state_table(spark, data_dir), log, "batch_hour"))
 
 
 def resurrected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders a batch deleted that a later, older event brought back."""
-    log = _replayed_log(spark, data_dir)
+    log = replayed_log(spark, data_dir)
     trace = replay_trace(state_table(spark, data_dir), log, "batch_hour")
     back = trace.filter(F.col("result.deleted_batch").isNotNull() & (F.size("result.rows") > 0))
     return back.select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from changefeed.operators.latest import latest_per_key
 from changefeed.operators.merge import apply_changes, merge_outcomes, upsert
 from changefeed.operators.replay import replay_changes
+from changefeed.operators.sequence import with_next
 from changefeed.operators.validate import upsert_events, valid_events
 from changefeed.schemas import OPEN_STATUSES, STATE_COLUMNS
 from changefeed.session import new_run_dir, use_utc
@@ -252,17 +253,16 @@ def frozen_null_time_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _valid_log(spark, data_dir).dropDuplicates(["order_id", "event_id", "event_time", "status"])
-
-
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's status timeline from the log, oldest first (null times last).
 
     Rows tied on event time and event id are ordered by status, null first.
     """
     use_utc(spark)
-    rows = _history_rows(spark, data_dir)
+    # Copies count once, and a delete among them counts as one.
+    rows = _valid_log(spark, data_dir).groupBy("order_id", "event_id", "event_time", "status").agg(
+        F.max(F.col("op") == "d").alias("is_delete")
+    )
     entry = F.struct(
         F.col("event_time").isNull().alias("no_time"), "event_time", "event_id", "status"
     )
@@ -270,7 +270,7 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_sort(F.collect_list(entry)).alias("_h"),
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
-        F.max(F.coalesce(F.col("op") == "d", F.lit(False))).alias("deleted"),
+        F.max("is_delete").alias("deleted"),
     )
     return per_order.select(
         "order_id",
@@ -285,16 +285,13 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of consecutive status pairs per order timeline."""
     use_utc(spark)
-    from pyspark.sql import Window
-
-    rows = _history_rows(spark, data_dir).filter(F.col("op").isin("c", "u") & F.col("event_time").isNotNull())
-    w = Window.partitionBy("order_id").orderBy("event_time", "event_id")
-    pairs = rows.select(
-        "order_id",
-        F.lag(F.struct("status"), 1).over(w).alias("prev"),
-        F.col("status").alias("to_status"),
-    ).filter(F.col("prev").isNotNull())
-    return pairs.groupBy(F.col("prev.status").alias("from_status"), "to_status").agg(
+    entry = ["event_time", "event_id", "status"]
+    rows = upsert_events(_valid_log(spark, data_dir)).where(F.col("event_time").isNotNull())
+    following = with_next(rows.select("order_id", *entry).distinct(), "order_id", entry)
+    pairs = following.where(F.col("next").isNotNull()).select(
+        "order_id", F.col("status").alias("from_status"), F.col("next.status").alias("to_status")
+    )
+    return pairs.groupBy("from_status", "to_status").agg(
         F.count("*").alias("transitions"), F.count_distinct("order_id").alias("orders")
     )
 

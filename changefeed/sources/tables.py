@@ -82,11 +82,12 @@ def create_tables(spark: SparkSession, database: str, location: str) -> list[str
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     names = []
     for name, (columns, partition) in TABLE_DDL.items():
+        table = name.removesuffix("_parts")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet PARTITIONED BY ({partition}) "
-            f"LOCATION '{location.rstrip('/')}/{name}'"
+            f"LOCATION '{location.rstrip('/')}/{table}'"
         )
-        names.append(f"{database}.{name.removesuffix('_parts')}")
+        names.append(f"{database}.{table}")
     spark.sql(
         f"CREATE VIEW IF NOT EXISTS `{database}`.orders_current AS SELECT {', '.join(STATE_COLUMNS)} "
         f"FROM `{database}`.orders_current_parts WHERE order_id IS NOT NULL OR key_partition IS NULL"
