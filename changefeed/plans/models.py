@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from changefeed.operators.latest import latest_per_key
 from changefeed.operators.validate import valid_events
 from changefeed.plans.metrics import status_metrics_5m_batch
-from changefeed.session import use_utc
+from changefeed.session import staged, use_utc
 from changefeed.sources.tables import accepted_messages, event_log
 
 TRAIN_BEFORE = dt.datetime(2026, 5, 20, tzinfo=dt.timezone.utc)
-FEATURES = ("log_amount", "prior_orders", "prior_finished", "prior_cancelled", "prior_cancel_rate", "bulk_sender")
+FEATURES = ("log_amount", "prior_orders", "prior_finished", "prior_cancelled", "prior_cancel_rate", "log_prior_orders")
 
 
 def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def creation_features(orders: DataFrame) -> DataFrame:
-    """Facts known when each order is created: its amount, sender kind and the
+    """Facts known when each order is created: its amount and the
     customer's earlier orders, counting only outcomes reached before that moment."""
     created = orders.select(
         "user_id", F.col("created_time").alias("t"), F.lit(0).alias("kind"), "order_id",
@@ -62,7 +62,7 @@ def creation_features(orders: DataFrame) -> DataFrame:
         "*",
         F.log1p(F.greatest(F.coalesce(F.col("amount"), F.lit(0)), F.lit(0)).cast("double")).alias("log_amount"),
         ((F.col("prior_cancelled") + 0.5) / (F.col("prior_finished") + 2.0)).alias("prior_cancel_rate"),
-        F.coalesce(~F.col("user_id").startswith("cust-"), F.lit(True)).cast("double").alias("bulk_sender"),
+        F.log1p("prior_orders").alias("log_prior_orders"),
     )
 
 
@@ -85,25 +85,31 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("order_id", vector_to_array("probability")[1].alias("cancel_probability"))
 
 
-def order_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next-day hourly order volume per status: the mean of that hour of day over past days.
+def order_volume_forecast(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Next-day hourly order volume per status: the mean of that hour of day over the last ``days`` days.
 
-    History is the five-minute metrics rolled up to hours; the forecast day is
-    the day after the last day in the history, and ``history_days`` is the
-    number of days the history covers.
+    History is the five-minute metrics rolled up to hours.  Older days, in which
+    only a few late events lie, would pull the mean down.  The forecast day
+    is the one after the last day with at least a tenth of the busiest day's orders, and
+    ``history_days`` is the number of days with orders that the mean covers.
     """
     use_utc(spark)
     hourly = status_metrics_5m_batch(spark, data_dir).groupBy(
         F.date_trunc("hour", "window_start").alias("hour"), "status"
     ).agg(F.sum("order_count").alias("orders"))
-    span = hourly.agg(F.max(F.to_date("hour")).alias("last"), F.count_distinct(F.to_date("hour")).alias("days"))
-    last_day, days = span.select("last").scalar(), span.select("days").scalar()
-    by_hour = hourly.groupBy(F.hour("hour").alias("hour_of_day"), "status").agg(F.sum("orders").alias("_total"))
+    hourly = staged(hourly.withColumn("day", F.to_date("hour")), "hourly-orders")
+    # One row per day; an event whose time lies far ahead makes no day of its own.
+    daily = hourly.groupBy("day").agg(F.sum("orders").alias("orders")).orderBy("day").collect()
+    busy = [r["day"] for r in daily if 10 * r["orders"] >= max(d["orders"] for d in daily)][-days:]
+    if not busy:
+        busy = [dt.date(1970, 1, 1)]
+    last_day, days = F.lit(busy[-1]), F.lit(len(busy))
+    by_hour = hourly.where(F.col("day").isin(busy)).groupBy(F.hour("hour").alias("hour_of_day"), "status").agg(F.sum("orders").alias("_total"))
     next_day = F.to_timestamp(F.date_add(last_day, 1))
     return by_hour.select(
         (next_day + F.make_dt_interval(F.lit(0), F.col("hour_of_day"))).alias("forecast_hour"),
         "status",
-        # An hour of day with no orders on some history day counts as zero there.
+        # An hour of day without orders on one of the days counts as zero there.
         (F.col("_total") / days).cast("double").alias("forecast_orders"),
         days.cast("bigint").alias("history_days"),
     )
