@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefeed.operators.files import TARGET_FILE_BYTES, planned_file_count
+from changefeed.session import staged
 
 
 def data_file_listing(spark: SparkSession, path: str) -> DataFrame:
@@ -39,6 +40,40 @@ def compact_table(
     return n
 
 
+def partition_rows_and_files(spark: SparkSession, table: str, partition: str) -> DataFrame:
+    """``rows`` and ``files`` (those that hold rows) of every partition of a catalog table."""
+    files = spark.table(table).select(partition, F.col("_metadata.file_path").alias("file"))
+    return files.groupBy(partition).agg(F.count("*").alias("rows"), F.count_distinct("file").alias("files"))
+
+
+def compact_partition(
+    spark: SparkSession, table: str, partition: str, value: str, target: str, target_file_bytes: int = TARGET_FILE_BYTES
+) -> None:
+    """Rewrite one partition of a catalog table as few files in the new folder ``target``.
+
+    All other files stay as they are.  The table turns to the new files in one step, once
+    they are complete, so a job that stops midway loses and doubles no row.
+    """
+    old = spark.table(table).where(F.col(partition) == value).drop(partition)
+    files = [r[0] for r in old.select(F.col("_metadata.file_path")).distinct().collect()]
+    if len(files) < 2:
+        return
+    length = spark.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0]
+    old.coalesce(min(len(files), planned_file_count(length, target_file_bytes))).write.parquet(target)
+    spark.sql(f"ALTER TABLE {table} PARTITION ({partition} = '{value}') SET LOCATION '{target}'")
+    spark.catalog.refreshTable(table)
+
+
+def compact_new_files(spark: SparkSession, table: str, partition: str, value: str, target: str) -> DataFrame:
+    """Compact the partition of new files, and report ``rows``, ``files_before`` and ``files_after`` of each partition."""
+    before = staged(partition_rows_and_files(spark, table, partition), "files-before")
+    compact_partition(spark, table, partition, value, target)
+    after = partition_rows_and_files(spark, table, partition)
+    return after.withColumnRenamed("files", "files_after").join(
+        before.select(partition, F.col("files").alias("files_before")), partition
+    ).select(partition, "rows", "files_before", "files_after")
+
+
 def written_file_stats(spark: SparkSession, path: str) -> DataFrame:
     """One row: ``file_count``, ``total_rows``, ``total_bytes`` of a written table."""
     listing = data_file_listing(spark, path).agg(

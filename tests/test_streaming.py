@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from changefeed.functions.decode import decode_messages
 from changefeed.operators.merge import apply_changes
 from changefeed.operators.validate import valid_events
 from changefeed.plans import decoding, state, streams
@@ -85,7 +86,6 @@ def test_resume_reads_only_after_saved_offsets(spark, sf0001):
         + (" OR " if offsets else "")
         + (f"kafka_partition NOT IN ({','.join(map(str, offsets))})" if offsets else "true")
     )
-    from changefeed.functions.decode import decode_messages
 
     expected = valid_events(decode_messages(after)).count()
     assert resumed.count() == expected
@@ -145,3 +145,19 @@ def test_resumed_batches_keep_their_ids_and_offsets(spark, tmp_path):
     assert got == {(3, True, 9, 7, 4), (4, False, 21, 17, 4)}
     assert streams.resume_ingest_after_stop(spark, str(tmp_path)).count() == 24
     assert streams.resume_dead_letters_after_stop(spark, str(tmp_path)).count() == 4
+
+
+def test_progress_table_counts_what_the_queries_kept(spark, odd_dir):
+    rows = streams.stream_progress_table(spark, odd_dir).collect()
+    decoded = decode_messages(spark.read.parquet(f"{odd_dir}/orders_raw.parquet"), keep=("broker_time",))
+    days = decoded.groupBy(F.to_date("broker_time").alias("day")).agg(
+        F.count("*").alias("n"), F.count_if(F.expr("event_id IS NOT NULL AND op IS NOT NULL AND order_id IS NOT NULL")).alias("valid"),
+        F.count("event_time").alias("timed"), F.max("event_time").alias("newest"),
+    ).orderBy("day").collect()
+    got = {(r["query_name"], r["batch_day"]): r for r in rows}
+    assert len(got) == len(rows) == 3 * len(days)
+    for k, d in enumerate(days):
+        log, dlq, timed = (got[q, d["day"]] for q in ("orders_bronze_current", "orders_dlq", "orders_metrics_5m"))
+        assert {r["input_rows"] for r in (log, dlq, timed)} == {d["n"]} and {r["batch_id"] for r in (log, dlq, timed)} == {k}
+        assert (log["kept_rows"], dlq["kept_rows"], timed["kept_rows"]) == (d["valid"], d["n"] - d["valid"], d["timed"])
+        assert timed["newest_event_time"] == d["newest"] and min(r["seconds"] for r in (log, dlq, timed)) > 0
