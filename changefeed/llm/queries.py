@@ -60,13 +60,7 @@ def encoding_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_encoding_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids under a word vocabulary, and of the text that they decode to."""
     tokenizer = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
-    encoded = word_bpe.encode_texts(read_documents(spark, data_dir), tokenizer)
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(word_bpe.decoded_text("ids", tokenizer), 256).alias("decoded_sha256"),
-    )
+    return word_bpe.text_digests(read_documents(spark, data_dir), tokenizer)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

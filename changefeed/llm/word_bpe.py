@@ -5,22 +5,23 @@ from __future__ import annotations
 import json
 import re
 import struct
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from changefeed.llm.text import whole_text
 
 #: Text pieces in each of the two halves of a worker's memory.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 #: Characters of the texts that are encoded at once, a longer text by itself.
-AT_ONCE = 1_000_000
+AT_ONCE = 2_000_000
 #: White space as the tokenizer sees it, to which four control characters don't belong.
 SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 CONTROL = re.compile(r"[\x1c-\x1f]")
@@ -123,6 +124,7 @@ class TextEncoder:
         model = spec["model"]
         self.words = PrefixEncoder(model["vocab"], list(map(tuple, model["merges"])), model["end_of_word_suffix"])
         self.rules = Tokenizer.from_file(path)
+        self.tokens = tokens_by_id(spec)
         special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.marks = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
         self.special = {text: struct.pack("<i", k) for text, k in special.items()}
@@ -135,6 +137,10 @@ class TextEncoder:
             text = self.marks.sub(r" \g<0> ", text)
         return [p for p in SPACE.split(text) if p] if CONTROL.search(text) else text.split()
 
+    def decode(self, ids: Iterable[int]) -> str:
+        """The tokens with a space between them."""
+        return " ".join(map(self.tokens.__getitem__, ids))
+
     def learn(self, pieces: set[str]) -> None:
         """Put the ids of ``pieces`` into the newer half of the memory; when it is full, the older half goes."""
         if len(self.newer) > REMEMBERED:
@@ -167,6 +173,20 @@ def _worker_encoder(tokenizer_file: str) -> TextEncoder:
     return TextEncoder(SparkFiles.get(tokenizer_file))
 
 
+def _encoded(text: str | Column, tokenizer_path: str, result: Callable, kind: str) -> Column:
+    """``result(ids, encoder)`` for every whole text, as a column of type ``kind``."""
+    SparkSession.active().sparkContext.addFile(tokenizer_path)
+    name = tokenizer_path.rpartition("/")[2]
+
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = _worker_encoder(name)
+        for batch in batches:
+            yield pd.Series([result(ids, encoder) for ids in encoder.encode(batch.tolist())], dtype=object)
+
+    encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
+    return F.pandas_udf(encode, kind)(whole_text(text))
+
+
 def encode_texts(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The token ids of every whole text.
 
@@ -176,24 +196,41 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", t
     and ``ids``.  Null, empty and blank texts have no ids.  Texts are encoded
     each on its own, so nothing is shuffled.
     """
-    docs.sparkSession.sparkContext.addFile(tokenizer_path)
-    name = tokenizer_path.rpartition("/")[2]
+    ids = _encoded(text, tokenizer_path, lambda ids, encoder: ids, "array<int>")
+    return docs.select(F.col(doc_id).alias("doc_id"), ids.alias("ids"))
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _worker_encoder(name)
-        for batch in batches:
-            yield pd.Series(list(encoder.encode(batch.tolist())), dtype=object)
 
-    encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return docs.select(F.col(doc_id).alias("doc_id"), F.pandas_udf(encode, "array<int>")(whole_text(text)).alias("ids"))
+def text_digests(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """What tells two encodings apart, made where the ids are, so that these needn't travel.
+
+    Returns one row per input row: ``doc_id``, ``n_tokens``, ``ids_sha256`` of the
+    decimal ids with a space between them, and ``decoded_sha256`` of the text that they decode to.
+    """
+
+    def digest(ids: np.ndarray, encoder: TextEncoder) -> str:
+        numbers = ids.tolist()
+        listed, decoded = " ".join(map(str, numbers)), encoder.decode(numbers)
+        return f"{len(numbers)} {sha256(listed.encode()).hexdigest()} {sha256(decoded.encode()).hexdigest()}"
+
+    fields = F.split(_encoded(text, tokenizer_path, digest, "string"), " ")
+    found = docs.select(F.col(doc_id).alias("doc_id"), fields.alias("f"))
+    return found.select(
+        "doc_id", F.col("f")[0].cast("bigint").alias("n_tokens"),
+        F.col("f")[1].alias("ids_sha256"), F.col("f")[2].alias("decoded_sha256"),
+    )
+
+
+def tokens_by_id(spec: dict) -> list[str | None]:
+    """The tokens of a tokenizer file in the order of their ids."""
+    named = spec["model"]["vocab"] | {token["content"]: token["id"] for token in spec["added_tokens"]}
+    of = {k: token for token, k in named.items()}
+    return [of.get(k) for k in range(max(of) + 1)]
 
 
 def decoded_text(ids: str | Column, tokenizer_path: str) -> Column:
     """The tokens of ``ids`` with a space between them, end marks and special tokens included."""
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = json.load(file)
-    named = spec["model"]["vocab"] | {token["content"]: token["id"] for token in spec["added_tokens"]}
-    of = {k: token for token, k in named.items()}
     # One constant for the whole vocabulary; Spark reads it once while it plans.
-    tokens = F.from_json(F.lit(json.dumps([of.get(k) for k in range(max(of) + 1)])), "array<string>")
+    tokens = F.from_json(F.lit(json.dumps(tokens_by_id(spec))), "array<string>")
     return F.array_join(F.transform(ids, lambda k: F.get(tokens, k)), " ")

@@ -1,5 +1,6 @@
 """Spelling forms, word encoding and hard negatives against brute force, on small rows made up for these tests."""
 
+import hashlib
 import os
 import random
 from collections import Counter
@@ -63,10 +64,14 @@ def test_word_encoding_equals_the_library(spark):
     rows = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id bigint, text string, ids string")
     encoded = word_bpe.encode_texts(rows, path)
     got = {r[0]: r for r in encoded.select("doc_id", "ids", word_bpe.decoded_text("ids", path)).collect()}
+    digests = {r[0]: tuple(r) for r in word_bpe.text_digests(rows, path).collect()}
     for k, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert got[k][1] == ids
-        assert got[k][2] == library.decode(ids, skip_special_tokens=False)
+        decoded = library.decode(ids, skip_special_tokens=False)
+        assert got[k][2] == decoded
+        hashes = [hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), decoded)]
+        assert digests[k] == (k, len(ids), *hashes)
     assert word_bpe.encode_texts(rows.limit(0), path).isEmpty()
 
 
