@@ -69,10 +69,14 @@ def _member(text: Column, name: str) -> Column:
     return F.from_json(text, StructType([StructField(name, VariantType())]))[name]
 
 
+def _numbers_as_text(text: Column) -> Column:
+    """A message body with its numbers in quotes, so that their literals can be read."""
+    return F.regexp_replace(text, BARE_NUMBER, '$1"$2"')
+
+
 def literal_text(text: Column, name: str) -> Column:
     """A member's text, or a number's or boolean's literal as it stands in the body; else null."""
-    # Numbers are put into quotes, so that they are read as text.
-    member = _member(F.regexp_replace(text, BARE_NUMBER, '$1"$2"'), name)
+    member = _member(_numbers_as_text(text), name)
     nested = F.schema_of_variant(member).rlike("^(?:OBJECT|ARRAY)")
     return F.when(~nested, F.try_variant_get(member, "$", "string"))
 
@@ -133,3 +137,44 @@ def decode_messages(
     if raw_time_col:
         cols.append(F.col("_wire.event_time").alias(raw_time_col))
     return messages.select(*keep, parsed).select(*cols)
+
+
+def nested_text(value: Column, literal: Column, name: str) -> Column:
+    """A text member of the variant object ``value``; ``literal`` is the same object with its numbers as text."""
+    member, path = F.try_variant_get(value, f"$.{name}", "variant"), f"$.{name}"
+    kind = F.schema_of_variant(member)
+    numeric = kind.rlike("^(?:BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return F.when(numeric, F.try_variant_get(literal, path, "string")).when(
+        kind.isin("STRING", "BOOLEAN"), F.try_variant_get(value, path, "string")
+    )
+
+
+def nested_integer(value: Column, name: str) -> Column:
+    """An integer member of the variant object ``value``; null for any other kind, ``2.0`` and ``"2"`` included."""
+    whole = F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant")) == "BIGINT"
+    return F.when(whole, F.try_variant_get(value, f"$.{name}", "bigint"))
+
+
+def _is_object(value: Column) -> Column:
+    return F.schema_of_variant(value).startswith("OBJECT")
+
+
+def order_items(body: Column) -> Column:
+    """The ordered items of a message body as (sku, qty), in their order; an element that is no object is null."""
+    text = body.cast("string")
+    elements = F.try_variant_get(_member(text, "items"), "$", "array<variant>")
+    literals = F.try_variant_get(_member(_numbers_as_text(text), "items"), "$", "array<variant>")
+
+    def item(element: Column, i: Column) -> Column:
+        sku = nested_text(element, F.get(literals, i), "sku")
+        return F.when(_is_object(element), F.struct(sku.alias("sku"), nested_integer(element, "qty").alias("qty")))
+
+    return F.transform(elements, item)
+
+
+def shipping_details(body: Column) -> Column:
+    """Carrier and tracking number of a message body; null unless its ``shipping`` is an object."""
+    text = body.cast("string")
+    value, literal = _member(text, "shipping"), _member(_numbers_as_text(text), "shipping")
+    names = ("carrier", "tracking_no")
+    return F.when(_is_object(value), F.struct(*(nested_text(value, literal, name).alias(name) for name in names)))

@@ -7,11 +7,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefeed.schemas import KNOWN_OPS, KNOWN_STATUSES, REQUIRED_FIELDS
+from changefeed.schemas import DETAIL_COLUMNS, KNOWN_OPS, KNOWN_STATUSES, LOG_COLUMNS, REQUIRED_FIELDS
 from changefeed.session import new_run_dir, use_utc
 from changefeed.sources.messages import read_message_files
-from changefeed.sources.sinks import read_dead_letters
-from changefeed.sources.tables import create_tables, event_log, find_partitions, state_table, table_path
+from changefeed.sources.sinks import read_dead_letters, start_log
+from changefeed.sources.tables import add_columns, create_tables, event_log, find_partitions, state_table, table_path
+from changefeed.streaming.details import start_detailed_log
 from changefeed.streaming.ingest import IngestPaths, run_ingest, wait_all
 from changefeed.streaming.metrics import stream_window_metrics
 
@@ -62,6 +63,24 @@ def load_lake_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
 
 
+def evolve_log_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the members that producers send beyond the wire schema to the stored log, and bring in the topic with them.
+
+    The log's earlier files stay as they are and read as null in the new columns.
+    """
+    use_utc(spark)
+    location = new_run_dir(spark, "wider-log")
+    database = f"lake_{uuid.uuid4().hex[:12]}"
+    create_tables(spark, database, location)
+    log_dir = IngestPaths.under(location).log_dir
+    start_log(event_log(spark, data_dir), log_dir)
+    add_columns(spark, f"{database}.orders_bronze", DETAIL_COLUMNS)
+    topic = read_message_files(spark, table_path(data_dir, "orders_raw"))
+    wait_all(start_detailed_log(topic, log_dir, f"{location}/checkpoint"))
+    find_partitions(spark, database, ("orders_bronze",))
+    return spark.table(f"{database}.orders_bronze").select(*LOG_COLUMNS, *DETAIL_COLUMNS)
+
+
 def _holds(check: Column) -> Column:
     return F.coalesce(check, F.lit(False))
 

@@ -25,6 +25,14 @@ WIRE_SCHEMA = T.StructType(
     ]
 )
 
+# Members that producers send beyond the wire schema, as the event log keeps them.
+DETAIL_COLUMNS = {
+    "event_type": "string",
+    "trace_id": "string",
+    "items": "array<struct<sku:string,qty:bigint>>",
+    "shipping": "struct<carrier:string,tracking_no:string>",
+}
+
 # Fields a message must carry to be accepted by the ingest job.
 REQUIRED_FIELDS = ("event_id", "order_id", "op")
 

@@ -95,7 +95,24 @@ def create_tables(spark: SparkSession, database: str, location: str) -> list[str
     return names
 
 
-def find_partitions(spark: SparkSession, database: str) -> None:
+def add_columns(spark: SparkSession, table: str, columns: dict[str, str]) -> list[str]:
+    """Add those of ``columns`` (name: type) that a table lacks; files written before read as null there.
+
+    Returns the names of the added columns.  Fails if a column exists with another type.
+    """
+    known = dict(spark.table(table).dtypes)
+    changed = [name for name, kind in columns.items() if known.get(name, kind) != kind]
+    if changed:
+        raise ValueError(f"{table} has other types for {', '.join(changed)}")
+    new = {name: kind for name, kind in columns.items() if name not in known}
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{n}` {k}' for n, k in new.items())})")
+    return list(new)
+
+
+def find_partitions(
+    spark: SparkSession, database: str, tables: tuple[str, ...] = ("orders_bronze", "orders_current_parts")
+) -> None:
     """Make partitions that jobs wrote by their path known to the lake tables."""
-    for name in ("orders_bronze", "orders_current_parts"):
+    for name in tables:
         spark.sql(f"ALTER TABLE `{database}`.`{name}` RECOVER PARTITIONS")
