@@ -34,6 +34,9 @@ DISCLOSURE = 0.8
 #: Distinct terms that a counting task holds before it hands them on.
 HELD_TERMS = 500_000
 
+#: Marks that belong to no term when they stand at its ends.
+MARKS = r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~"""
+
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 FOUND = f"text_id binary, spans {SPANS}, near array<struct<entity:string,term:string>>"
 
@@ -90,7 +93,8 @@ def near_terms(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str,
     for _, a, b in spans:
         inside = _between(starts, a, b)
         around = range(max(0, inside.start - CONTEXT_WORDS), min(len(tokens), inside.stop + CONTEXT_WORDS))
-        out |= {(text[a:b].lower(), tokens[k][0].lower()) for k in around if k not in covered}
+        terms = {tokens[k][0].strip(MARKS).lower() for k in around if k not in covered}
+        out |= {(text[a:b].lower(), term) for term in terms if term}
     return sorted(out)
 
 
@@ -105,8 +109,19 @@ def text_id(text: str) -> bytes:
 
 
 def terms_of(text: str) -> set[bytes]:
-    """The distinct terms of a text; bytes are split at exactly the white space that separates words."""
-    return set(text.lower().encode().split())
+    """The distinct terms of a text: its words in lower case, without the marks around them.
+
+    Bytes are split at exactly the white space that separates words.
+    """
+    marks = MARKS.encode()
+    return {word.strip(marks) for word in set(text.lower().encode().split())} - {b""}
+
+
+def term_at(token: re.Match) -> tuple[str, int, int]:
+    """The term in a token, with its start and end in the text."""
+    term = token[0].strip(MARKS)
+    start = token.start() + len(token[0]) - len(token[0].lstrip(MARKS))
+    return term.lower(), start, start + len(term)
 
 
 def _scan(texts: pd.Series) -> pd.DataFrame:
@@ -186,8 +201,8 @@ def occurrences(read: DataFrame, terms: DataFrame) -> DataFrame:
             if not held:
                 return []
             tokens, covered = tokens_and_covered(text, entity_spans(text))
-            lower = ((k, m[0].lower(), m) for k, m in enumerate(tokens))
-            return [(term, m.start(), m.end()) for k, term, m in lower if term in held and k not in covered]
+            found = (term_at(m) for k, m in enumerate(tokens) if k not in covered)
+            return [place for place in found if place[0] in held]
 
         return texts.map(places)
 

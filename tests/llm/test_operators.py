@@ -273,6 +273,14 @@ def test_a_revealing_term_is_marked_wherever_it_occurs(spark):
     assert found[0] == ["bluebeard", "Bluebeard"] and found[1] == ["bluebeard"] and not any(found[k] for k in range(2, 2002))
 
 
+def test_marks_around_a_term_do_not_change_it(spark):
+    # The name and the address are made up for the test.
+    common = " ".join(WORDS[:8])
+    texts = [f"(Bluebeard), {WORDS[0]},!! z@y.example.org -- {common}", f"{common} bluebeard. {WORDS[0]}", *[f"{common} {k}" for k in range(2000)]]
+    found = marked_terms(spark, texts)
+    assert found[0] == ["Bluebeard"] and found[1] == ["bluebeard"] and not any(found[k] for k in range(2, 2002))
+
+
 def test_toxicity_on_held_out_texts(spark, docs, no_docs):
     # "Gruffle" and "snarkle" are made up as insults for the test.
     def text(k, toxic):
