@@ -51,51 +51,67 @@ class BytePairEncoder:
         """Token ids of one part of a text.
 
         The tokens so far form a linked list: ``ends`` has the end of the token
-        that starts at a place, ``before`` the start of the one to its left.  A
-        merge joins two neighbours and queues the two pairs that it makes.  A
-        queued pair whose neighbours have changed since is stale: its bytes no
-        longer have its rank, and it is skipped.
+        that starts at a place, ``before`` the start of the one to its left, and
+        ``joined`` the rank of that token together with the next one.  A merge
+        joins two neighbours and queues the two pairs that it makes.  A queued
+        pair is stale, and skipped, if its place has another rank by now.
         """
         rank_of = self.ranks.get
         if (whole := rank_of(data)) is not None:
             return [whole]
         n, blocks, top = len(data), self.blocks, 0
         ends, before = list(range(1, n + 2)), list(range(-1, n))
+        joined = [rank_of(data[i : i + 2]) for i in range(n - 1)]
+        joined.append(None)
         buckets: dict[int, list[int]] = {}
-        pairs = [(rank_of(data[i : i + 2]), i) for i in range(n - 1)]
-        while True:
-            for rank, i in pairs:
-                if rank is None:
-                    continue
-                if rank in buckets:
-                    heappush(buckets[rank], i)
-                else:
-                    buckets[rank] = [i]
-                    blocks[rank >> 8] |= 1 << (rank & 255)
-                    top |= 1 << (rank >> 8)
-            if not top:
-                break
+        for i, rank in enumerate(joined):
+            if rank is None:
+                continue
+            if rank in buckets:
+                buckets[rank].append(i)
+            else:
+                buckets[rank] = [i]
+                blocks[rank >> 8] |= 1 << (rank & 255)
+                top |= 1 << (rank >> 8)
+        while top:
             high = (top & -top).bit_length() - 1
             bits = blocks[high]
             low = bits & -bits
             rank = high << 8 | low.bit_length() - 1
             bucket = buckets[rank]
-            i = heappop(bucket)
-            if not bucket:
+            if len(bucket) > 1:
+                i = heappop(bucket)
+            else:
+                i = bucket[0]
                 del buckets[rank]
                 blocks[high] = bits ^ low
                 if bits == low:
                     top &= top - 1
-            pairs = ()
+            if joined[i] != rank:
+                continue
             middle = ends[i]
-            if middle and middle < n and rank_of(data[i : (end := ends[middle])]) == rank:
-                ends[i], ends[middle] = end, 0
-                left = before[i]
-                if end < n:
-                    before[end] = i
-                    pairs = ((rank_of(data[i : ends[end]]), i),)
-                if left >= 0:
-                    pairs = (*pairs, (rank_of(data[left:end]), left))
+            ends[i] = end = ends[middle]
+            joined[middle] = None
+            left = before[i]
+            if end < n:
+                before[end] = i
+                joined[i] = right = rank_of(data[i : ends[end]])
+            else:
+                joined[i] = right = None
+            if left >= 0:
+                joined[left] = rank = rank_of(data[left:end])
+                pairs = (right, i), (rank, left)
+            else:
+                pairs = ((right, i),)
+            for rank, i in pairs:
+                if rank is None:
+                    continue
+                if rank in buckets:
+                    heappush(buckets[rank], i)
+                else:
+                    buckets[rank] = [i]
+                    blocks[rank >> 8] |= 1 << (rank & 255)
+                    top |= 1 << (rank >> 8)
         out, i = [], 0
         while i < n:
             out.append(rank_of(data[i : ends[i]]))
