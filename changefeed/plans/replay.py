@@ -91,9 +91,16 @@ def merge_hours(changes: DataFrame, path: str, parts: int = PARTS) -> DataFrame:
     # One row per hour that has changes.
     hours = sorted(r["hour"] for r in stored.select("hour").distinct().collect())
     report = []
-    for hour in hours:
-        merged = merge_into_state(stored.where(F.col("hour") == hour).drop("hour"), path, parts)
-        report += [(hour, *row) for row in merged]
+    # Listing the parts takes less time than a Spark job that lists them.
+    listing = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    before = spark.conf.get(listing)
+    spark.conf.set(listing, str(max(int(before), 2 * parts)))
+    try:
+        for hour in hours:
+            merged = merge_into_state(stored.where(F.col("hour") == hour).drop("hour"), path, parts)
+            report += [(hour, *row) for row in merged]
+    finally:
+        spark.conf.set(listing, before)
     columns = "hour bigint, key_partition int, inserts bigint, updates bigint, deletes bigint, rows bigint"
     return spark.createDataFrame(report, columns).select(F.timestamp_seconds("hour").alias("batch_hour"), "*").drop("hour")
 
