@@ -69,10 +69,11 @@ def _fold_expression(batch_type: str, steps: bool) -> str:
     parts += [f"'{name}', acc.{name} + {expr}" for name, expr in counts.items()]
     parts.append(f"'deleted_batch', CASE WHEN {deleted_now} THEN x.batch ELSE acc.deleted_batch END")
     parts.append(f"'deleted_time', CASE WHEN {deleted_now} THEN x.event_time ELSE acc.deleted_time END")
-    step_type = f"array<struct<batch:{batch_type},inserts:bigint,deletes:bigint>>"
+    step_type = f"array<struct<batch:{batch_type},inserts:bigint,updates:bigint,deletes:bigint>>"
     if steps:
-        step = f"named_struct('batch', x.batch, 'inserts', {counts['n_insert']}, 'deletes', {counts['n_delete']})"
-        moved = f"{counts['n_insert']} + {counts['n_delete']} > 0"
+        applied = {f"{name}s": counts[f"n_{name}"] for name in ("insert", "update", "delete")}
+        step = f"named_struct('batch', x.batch, {', '.join(f"'{name}', {n}" for name, n in applied.items())})"
+        moved = f"{' + '.join(applied.values())} > 0"
         parts.append(f"'steps', CASE WHEN {moved} THEN concat(acc.steps, array({step})) ELSE acc.steps END")
     zero = (
         "named_struct('rows', stored, "
@@ -101,7 +102,7 @@ def replay_trace(
     Returns ``order_id, result`` where ``result`` holds ``rows`` (the key's
     final stored rows), one counter per outcome, and ``deleted_batch`` /
     ``deleted_time`` of the last accepted delete.  With ``steps`` it also has an
-    array of that name with ``batch``, ``inserts`` and ``deletes`` of each batch that had any.
+    array of that name with ``batch``, ``inserts``, ``updates`` and ``deletes`` of each batch that had any.
     """
     batch_type = changes.schema[batch_col].dataType.simpleString()
     chosen = latest_per_key(changes.filter(F.col("order_id").isNotNull()), ["order_id", batch_col])

@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefeed.operators.latest import latest_per_key
 from changefeed.operators.replay import outcome_totals, replay_changes, replay_trace
-from changefeed.schemas import LOG_COLUMNS, STATE_COLUMNS, WIRE_FIELDS
+from changefeed.schemas import LOG_COLUMNS, STATE_COLUMNS
 from changefeed.session import new_run_dir, use_utc
-from changefeed.sources.state import PARTS, create_state, merge_into_state
+from changefeed.sources.state import create_state, merge_backlog
 from changefeed.sources.tables import accepted_messages, state_table
 
 
@@ -75,39 +74,9 @@ def resurrected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_hours(changes: DataFrame, path: str, parts: int = PARTS) -> DataFrame:
-    """Merge ``changes`` hour by hour (``batch_hour``) into the state table at ``path``; what each hour did to each part.
-
-    Every hour's latest change per order is stored first, so that a merge reads
-    its own hour only.  Returns one row per hour and part in which a row
-    changed; all other parts keep their files.
-    """
-    spark = changes.sparkSession
-    folder = f"{new_run_dir(spark, 'hourly-merge')}/changes"
-    chosen = latest_per_key(changes, ["order_id", "batch_hour"]).select(*WIRE_FIELDS, "batch_hour")
-    numbered = chosen.withColumn("hour", F.unix_seconds("batch_hour")).drop("batch_hour")
-    numbered.repartition("hour").write.partitionBy("hour").parquet(folder)
-    stored = spark.read.parquet(folder)
-    # One row per hour that has changes.
-    hours = sorted(r["hour"] for r in stored.select("hour").distinct().collect())
-    report = []
-    # Listing the parts takes less time than a Spark job that lists them.
-    listing = "spark.sql.sources.parallelPartitionDiscovery.threshold"
-    before = spark.conf.get(listing)
-    spark.conf.set(listing, str(max(int(before), 2 * parts)))
-    try:
-        for hour in hours:
-            merged = merge_into_state(stored.where(F.col("hour") == hour).drop("hour"), path, parts)
-            report += [(hour, *row) for row in merged]
-    finally:
-        spark.conf.set(listing, before)
-    columns = "hour bigint, key_partition int, inserts bigint, updates bigint, deletes bigint, rows bigint"
-    return spark.createDataFrame(report, columns).select(F.timestamp_seconds("hour").alias("batch_hour"), "*").drop("hour")
-
-
 def merge_by_key_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the hourly merge on a state table kept in parts; the outcomes and size of every part that an hour rewrites."""
+    """Run the hourly merge on a state table kept in parts; the outcomes and size of every part that an hour changes."""
     use_utc(spark)
     path = f"{new_run_dir(spark, 'parted-state')}/orders_current"
     create_state(state_table(spark, data_dir), path)
-    return merge_hours(hourly_changes(spark, data_dir), path)
+    return merge_backlog(hourly_changes(spark, data_dir), "batch_hour", path).withColumnRenamed("batch", "batch_hour")

@@ -7,11 +7,12 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from changefeed.operators.latest import latest_per_key
 from changefeed.operators.validate import valid_events
 from changefeed.plans import decoding, lake, replay, streams
 from changefeed.schemas import LOG_COLUMNS, LOG_SCHEMA, RAW_SCHEMA, STATE_SCHEMA
 from changefeed.sources.messages import read_message_files
-from changefeed.sources.state import create_state, read_state
+from changefeed.sources.state import create_state, merge_backlog, merge_into_state, read_state
 from changefeed.streaming.fulfilment import paid_and_shipped, start_pairs_sink
 
 START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -27,19 +28,45 @@ def same_rows(a, b):
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-def test_merge_by_parts_leaves_the_replayed_state(spark, odd_dir, tmp_path):
-    path = str(tmp_path / "state")
+def test_backlog_by_parts_equals_one_merge_per_batch(spark, odd_dir, tmp_path):
+    at_once, in_turn = str(tmp_path / "at_once"), str(tmp_path / "in_turn")
     stored = spark.read.parquet(f"{odd_dir}/orders_current.parquet")
-    create_state(stored, path, parts=4)
-    hours = F.date_trunc("day", "batch_hour")
-    changes = replay.hourly_changes(spark, odd_dir).withColumn("batch_hour", hours)
-    report = replay.merge_hours(changes, path, parts=4)
-    want = replay.replay_changes(stored, changes, "batch_hour")
-    assert same_rows(read_state(spark, path).drop("updated_at"), want.drop("updated_at"))
-    totals = {r[0]: r[1] for r in replay.outcome_totals(replay.replay_trace(stored, changes, "batch_hour")).collect()}
-    sums = report.agg(F.sum("inserts"), F.sum("updates"), F.sum("deletes")).first()
-    assert tuple(sums) == (totals["insert"], totals["update"], totals["delete"])
-    assert report.select("batch_hour", "key_partition").distinct().count() == report.count()
+    create_state(stored, at_once, parts=4)
+    create_state(stored, in_turn, parts=4)
+    changes = replay.hourly_changes(spark, odd_dir).withColumn("batch_hour", F.date_trunc("day", "batch_hour")).cache()
+    report = merge_backlog(changes, "batch_hour", at_once, parts=4)
+    want = []
+    for (day,) in changes.select("batch_hour").distinct().orderBy("batch_hour").collect():
+        batch = latest_per_key(changes.where(F.col("batch_hour") == day).where("order_id IS NOT NULL"))
+        want += [(day, *row) for row in merge_into_state(batch, in_turn, parts=4)]
+    assert sorted(map(tuple, report.collect())) == sorted(want) and want
+    merged = read_state(spark, at_once)
+    assert same_rows(merged.drop("updated_at"), read_state(spark, in_turn).drop("updated_at"))
+    kept = sorted(merged.collect(), key=str)
+    assert merge_backlog(changes, "batch_hour", at_once, parts=4).isEmpty()
+    assert sorted(read_state(spark, at_once).collect(), key=str) == kept
+
+
+def test_backlog_leaves_other_parts_alone_and_can_empty_one(spark, tmp_path):
+    path = str(tmp_path / "state")
+    rows = [(order, "u", 1, "PAID", START, "e", START) for order in (1, 2, -1, None)]
+    create_state(spark.createDataFrame(rows, STATE_SCHEMA), path, parts=4)
+    files = lambda part: sorted(f.name for f in Path(path, f"key_partition={part}").glob("*.parquet"))
+    before = {part: files(part) for part in (1, 2, 3)}
+    hour = lambda n: START + dt.timedelta(hours=n)
+    # Deleted in one batch, back in the next and gone after the third; the other order's change is too old.
+    changes = [("d1", "d", 1, hour(1), hour(1)), ("c1", "c", 1, hour(0), hour(2)), ("d2", "d", 1, hour(3), hour(3)),
+               ("old", "u", 2, hour(-1), hour(1))]
+    columns = "event_id string, op string, order_id bigint, event_time timestamp, batch timestamp"
+    more = {"user_id": F.lit("u"), "amount": F.lit(2).cast("long"), "status": F.lit("PAID")}
+    table = spark.createDataFrame(changes, columns).withColumns(more)
+    report = merge_backlog(table, "batch", path, parts=4).orderBy("batch").drop("batch").collect()
+    assert [tuple(r) for r in report] == [(1, 0, 0, 1, 0), (1, 1, 0, 0, 1), (1, 0, 0, 1, 0)]
+    assert files(1) != before[1] and all(files(part) == before[part] for part in (2, 3))
+    assert sorted(str(r["order_id"]) for r in read_state(spark, path).collect()) == ["-1", "2", "None"]
+    assert merge_backlog(table, "batch", path, parts=4).isEmpty()
+    later = spark.createDataFrame([("n", "c", 5, None, hour(4))], columns).withColumns(more)
+    assert [tuple(r)[1:] for r in merge_backlog(later, "batch", path, parts=4).collect()] == [(1, 1, 0, 0, 1)]
 
 
 def payment(event_id, order, minutes, kind="PAYMENT_COMPLETED", **more):
