@@ -23,8 +23,10 @@ CLASSES = 64
 ROUNDS = 4
 #: A word is looked up where it stands if it makes up this share of the tokens, so there are a million of them at most.
 COMMON = 1e-6
-#: The same share for a word or word ending to be clustered by itself: at most 32,768 of either.
-CLUSTERED = 2.0**-15
+#: The same share for a word or word ending to take part in the exchange: at most 32,768 of either.
+EXCHANGED = 2.0**-15
+#: Occurrences from which a word has its own class; rarer words take the class of their ending.
+LEAST_COUNT = 8
 #: Bytes of a word's ending, which stands for rare words in the classes.
 ENDING = 3
 #: Distinct words that a counting task holds before it hands them on.
@@ -56,72 +58,79 @@ def count_words(read: DataFrame) -> DataFrame:
 
 @dataclass
 class Symbols:
-    """What the classes hold: frequent words, and endings that stand for all other words.
+    """Numbers for what has a class: endings, the words that take part in the exchange, and other frequent words.
 
-    ``common`` gives a frequent word's symbol and the log10 of its raised count;
+    ``common`` gives a frequent word's symbol and the log10 of its raised count,
     ``endings`` the symbol of an ending, with the empty one for all rare endings.
-    ``own`` tells the symbols that are one word.
+    In the exchange, which has the first ``len(counts)`` symbols, a word without a
+    part in it counts for its ending: ``parents``.  ``masses`` has a word's raised
+    count, and for an ending that of the words that go by it.
     """
 
     common: dict[bytes, tuple[int, float]]
     endings: dict[bytes, int]
     counts: np.ndarray
-    spread: np.ndarray
-    own: np.ndarray
+    parents: np.ndarray
+    masses: np.ndarray
 
     def ending(self, word: bytes) -> int:
         return self.endings.get(word[-ENDING:], 0)
 
 
 def choose_symbols(vocabulary: DataFrame, total: int) -> Symbols:
-    clustered = (F.col("n") >= CLUSTERED * total) | (F.col("word") == END)
+    least = max(LEAST_COUNT, EXCHANGED * total)
     ending = F.expr(f"substring(word, greatest(length(word) - {ENDING - 1}, 1), {ENDING})")
     by_ending = (
-        vocabulary.where(~clustered)
+        vocabulary.where((F.col("n") < least) & (F.col("word") != END))
+        .withColumn("few", F.col("n") < LEAST_COUNT)
         .groupBy(ending.alias("ending"))
-        .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words"))
-        .withColumn("ending", F.when(F.col("n") >= CLUSTERED * total, F.col("ending")).otherwise(F.lit(b"")))
+        .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("few"), F.col("n") + ADD).otherwise(0.0)).alias("mass"))
+        .withColumn("ending", F.when(F.col("n") >= EXCHANGED * total, F.col("ending")).otherwise(F.lit(b"")))
         .groupBy("ending")
-        .agg(F.sum("n").alias("n"), F.sum("words").alias("words"))
+        .agg(F.sum("n").alias("n"), F.sum("mass").alias("mass"))
         .collect()
     )
-    groups = sorted((bytes(r["ending"]), r["n"], r["words"]) for r in by_ending)
+    groups = sorted((bytes(r["ending"]), r["n"], r["mass"]) for r in by_ending)
     if not groups or groups[0][0] != b"":
-        groups.insert(0, (b"", 0, 0))
-    endings = {g[0]: k for k, g in enumerate(groups)}
+        groups.insert(0, (b"", 0, 0.0))
+    symbols = Symbols({}, {g[0]: k for k, g in enumerate(groups)}, np.zeros(0), np.zeros(0), np.zeros(0))
     frequent = vocabulary.where((F.col("n") >= COMMON * total) | (F.col("word") == END)).toPandas()
     if total == 0:
         frequent = pd.DataFrame({"word": [END], "n": [0]})
-    symbols = Symbols({}, endings, np.zeros(0), np.zeros(0), np.zeros(0))
-    counts, spread = [float(g[1]) for g in groups], [g[1] + ADD * (g[2] + 1) for g in groups]
-    for word, n in sorted(zip(map(bytes, frequent["word"]), frequent["n"].tolist()), key=lambda w: (-w[1], w[0])):
-        if n >= CLUSTERED * total or word == END:
-            symbols.common[word] = len(counts), float(np.log10(n + ADD))
+    counts, masses, parents = [float(g[1]) for g in groups], [g[2] + ADD for g in groups], list(range(len(groups)))
+    # Those in the exchange come first.
+    found = sorted(zip(map(bytes, frequent["word"]), frequent["n"].tolist()), key=lambda w: (w[0] != END, -w[1], w[0]))
+    for word, n in found:
+        symbol = len(parents)
+        if n >= least or word == END:
             counts.append(float(n))
-            spread.append(1.0)
+            parents.append(symbol)
+            masses.append(n + ADD)
+        elif n >= LEAST_COUNT:
+            parents.append(symbols.ending(word))
+            masses.append(n + ADD)
         else:
-            symbols.common[word] = symbols.ending(word), float(np.log10(n + ADD))
-    symbols.counts, symbols.spread = np.array(counts), np.array(spread)
-    symbols.own = np.arange(len(counts)) >= len(groups)
+            symbol = symbols.ending(word)
+        symbols.common[word] = symbol, float(np.log10(n + ADD))
+    symbols.counts, symbols.masses = np.array(counts), np.array(masses)
+    symbols.parents = np.array(parents, dtype=np.int32)
     return symbols
 
 
-CODED = "row bigint, learn boolean, codes binary, known bigint, all_log double, inner_log double, rare array<binary>"
+CODED = "row bigint, learn boolean, codes binary, known bigint, common_log double, rare array<struct<place:int,word:binary>>"
 
 
 def code_texts(read: DataFrame, symbols: Symbols) -> DataFrame:
-    """Each text as the symbols of its tokens, with its rare words set aside.
+    """Each text as the symbols of its tokens, with the places of its rare words.
 
-    ``all_log`` sums the log10 of the raised counts of the common tokens, and
-    ``inner_log`` those of them whose symbol is an ending.
+    ``common_log`` sums the log10 of the raised counts of the common tokens.
     """
-    shared = read.sparkSession.sparkContext.broadcast(symbols)
+    shared = read.sparkSession.sparkContext.broadcast((symbols.common, symbols.endings))
     schema = f"doc_id {read.schema['doc_id'].dataType.simpleString()}, {CODED}"
-    columns = [field.split(" ")[0] for field in schema.split(", ")]
+    columns = ["doc_id", "row", "learn", "codes", "known", "common_log", "rare"]
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = shared.value
-        common, own = table.common, table.own
+        common, endings = shared.value
         for batch in batches:
             out = []
             for row, text_id, learn, text in zip(batch["row"], batch["doc_id"], batch["learn"], batch["text"]):
@@ -129,19 +138,23 @@ def code_texts(read: DataFrame, symbols: Symbols) -> DataFrame:
                 found = [common.get(word) for word in words]
                 rare = []
                 if None in found:
-                    rare = [word for word, f in zip(words, found) if f is None]
-                    found = [f or (table.ending(word), 0.0) for word, f in zip(words, found)]
+                    rare = [(place, word) for place, (word, f) in enumerate(zip(words, found)) if f is None]
+                    found = [f or (endings.get(word[-ENDING:], 0), 0.0) for word, f in zip(words, found)]
                 codes = np.array([f[0] for f in found], dtype=np.int32)
-                logs = np.array([f[1] for f in found])
-                inner = float(logs[~own[codes]].sum())
-                out.append((text_id, row, learn, codes.tobytes(), len(words) - len(rare), float(logs.sum()), inner, rare))
+                logs = sum(f[1] for f in found)
+                out.append((text_id, row, learn, codes.tobytes(), len(words) - len(rare), logs, rare))
             yield pd.DataFrame(out, columns=columns)
 
     return read.mapInPandas(code, schema)
 
 
-def context_counts(coded: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each symbol follows and precedes each class; a text begins after an end token.
+def joined(arrays: pd.Series, kind: type) -> np.ndarray:
+    """Texts one behind the other, each closed by its end token."""
+    return np.frombuffer(b"".join(arrays), dtype=kind)
+
+
+def context_counts(coded: DataFrame, parents: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each symbol of the exchange follows and precedes each class; a text begins after an end token.
 
     The result has one figure for each symbol and class, whatever the size of
     the corpus.
@@ -151,10 +164,9 @@ def context_counts(coded: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, n
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = np.zeros(2 * size, dtype=np.int64)
         for batch in batches:
-            codes = np.concatenate([np.frombuffer(c, dtype=np.int32) for c in batch["codes"]] or [np.zeros(0, int)])
+            codes = parents[joined(batch["codes"], np.int32)]
             if len(codes):
-                # Texts stand one behind the other, each closed by its end token.
-                before = np.concatenate([codes[-1:], codes[:-1]])
+                before = np.roll(codes, 1)
                 totals[:size] += np.bincount(codes * np.int64(CLASSES) + classes[before], minlength=size)
                 totals[size:] += np.bincount(before * np.int64(CLASSES) + classes[codes], minlength=size)
         keys = np.flatnonzero(totals)
@@ -200,22 +212,8 @@ def exchange(classes: np.ndarray, counts: np.ndarray, after: np.ndarray, before:
     return classes
 
 
-@dataclass
-class ClassModel:
-    """log10 probabilities: of a class after a class, and of a symbol in its class."""
-
-    classes: np.ndarray
-    transitions: np.ndarray
-    emissions: np.ndarray
-
-    def score(self, codes: np.ndarray, end: int) -> float:
-        classes = self.classes[codes]
-        previous = np.concatenate([[self.classes[end]], classes[:-1]])
-        return float(self.transitions[previous, classes].sum() + self.emissions[codes].sum())
-
-
-def fit(coded: DataFrame, symbols: Symbols) -> ClassModel:
-    """Cluster the symbols of ``coded`` and count their classes.
+def exchange_classes(coded: DataFrame, symbols: Symbols) -> np.ndarray:
+    """Cluster the symbols of the exchange by the contexts that they have in ``coded``.
 
     At first each of the most frequent symbols is a class and the others share
     one; every round counts the contexts over all texts, then moves symbols.
@@ -224,32 +222,142 @@ def fit(coded: DataFrame, symbols: Symbols) -> ClassModel:
     classes = np.full(len(counts), CLASSES - 1)
     classes[np.argsort(-counts, kind="stable")[: CLASSES - 1]] = np.arange(min(CLASSES - 1, len(counts)))
     for _ in range(ROUNDS):
-        classes = exchange(classes, counts, *context_counts(coded, classes))
-    after, _ = context_counts(coded, classes)
-    pairs = np.zeros((CLASSES, CLASSES))
-    np.add.at(pairs.T, classes, after)
+        classes = exchange(classes, counts, *context_counts(coded, symbols.parents, classes))
+    return classes
+
+
+def transition_logs(pairs: np.ndarray) -> np.ndarray:
+    """log10 probability of a class after a class, from how often each pair occurs."""
     share = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * CLASSES)
-    transitions = np.log10((pairs + 10 * share) / (pairs.sum(axis=1, keepdims=True) + 10))
-    raised = counts + 0.5
-    emissions = np.log10(raised / np.bincount(classes, raised, CLASSES)[classes]) - np.log10(symbols.spread)
-    return ClassModel(classes, transitions, emissions)
+    return np.log10((pairs + 10 * share) / (pairs.sum(axis=1, keepdims=True) + 10))
+
+
+def word_contexts(coded: DataFrame, exchanged: int, by_symbol: np.ndarray) -> DataFrame:
+    """How often each word outside the exchange stands behind and in front of each class.
+
+    A frequent word is named by its ``symbol``, a rare one by ``word``.  ``context``
+    is the class before a word, or ``CLASSES`` and the class after it.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            codes = joined(batch["codes"], np.int32)
+            if not len(codes):
+                continue
+            classes = by_symbol[codes].astype(np.int64)
+            before, after = np.roll(classes, 1), np.roll(classes, -1) + CLASSES
+            # The last token of a text is followed by the next text, but no word stands there.
+            own = np.flatnonzero(codes >= exchanged)
+            keys = np.concatenate([codes[own] * np.int64(2 * CLASSES) + side[own] for side in (before, after)])
+            keys, n = np.unique(keys, return_counts=True)
+            yield pd.DataFrame({"symbol": keys // (2 * CLASSES), "word": b"", "context": keys % (2 * CLASSES), "n": n})
+            starts = np.cumsum([0, *(len(c) // 4 for c in batch["codes"])])
+            places = [(start + r["place"], r["word"]) for start, rare in zip(starts, batch["rare"]) for r in rare]
+            counts = Counter((word, int(side[at])) for at, word in places for side in (before, after))
+            rows = [(-1, word, context, n) for (word, context), n in counts.items()]
+            yield pd.DataFrame(rows, columns=["symbol", "word", "context", "n"])
+
+    found = coded.select("codes", "rare").mapInPandas(count, "symbol bigint, word binary, context bigint, n bigint")
+    return found.groupBy("symbol", "word", "context").agg(F.sum("n").alias("n"))
+
+
+def best_classes(contexts: DataFrame, transitions: np.ndarray, sizes: np.ndarray) -> DataFrame:
+    """Give each word the class in which its contexts are likeliest: ``symbol``, ``word``, ``class``.
+
+    A word has at most two contexts for each class, so its list is short.
+    """
+    likelihoods = np.concatenate([transitions, transitions.T])
+    in_class = np.log10(sizes + 1)
+
+    def best(packed: pd.Series) -> pd.Series:
+        flat = np.concatenate([*packed, np.zeros(0, np.int64)]).astype(np.int64)
+        table = np.zeros((len(packed), 2 * CLASSES))
+        table[np.repeat(np.arange(len(packed)), packed.map(len)), flat % (2 * CLASSES)] = flat // (2 * CLASSES)
+        n = table[:, :CLASSES].sum(axis=1, keepdims=True)
+        return pd.Series((table @ likelihoods - n * in_class).argmax(axis=1))
+
+    best.__annotations__ = {"packed": pd.Series, "return": pd.Series}
+    packed = F.collect_list(F.col("n") * (2 * CLASSES) + F.col("context"))
+    grouped = contexts.groupBy("symbol", "word").agg(packed.alias("packed"))
+    return grouped.select("symbol", "word", F.pandas_udf(best, "int")("packed").alias("class"))
+
+
+def class_pairs(classed: DataFrame) -> np.ndarray:
+    """How often each class follows each class; a text begins after an end token."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = np.zeros(CLASSES**2, dtype=np.int64)
+        for batch in batches:
+            classes = joined(batch["classes"], np.uint8).astype(np.int64)
+            totals += np.bincount(np.roll(classes, 1) * CLASSES + classes, minlength=CLASSES**2)
+        yield pd.DataFrame({"pair": np.arange(CLASSES**2), "n": totals})
+
+    counted = classed.select("classes").mapInPandas(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    pairs = np.zeros(CLASSES**2)
+    for pair, n in counted.collect():
+        pairs[pair] = n
+    return pairs.reshape(CLASSES, CLASSES)
+
+
+def classes_of_texts(codes: Column, by_symbol: np.ndarray) -> Column:
+    """The class of every token, one byte each."""
+    small = by_symbol.astype(np.uint8)
+
+    def look_up(codes: pd.Series) -> pd.Series:
+        return codes.map(lambda c: small[np.frombuffer(c, dtype=np.int32)].tobytes())
+
+    look_up.__annotations__ = {"codes": pd.Series, "return": pd.Series}
+    return F.pandas_udf(look_up, "binary")(codes)
+
+
+def with_rare_classes(classes: Column, moved: Column) -> Column:
+    """``classes`` with those of rare words, given as place times ``CLASSES`` plus class."""
+
+    def move(classes: pd.Series, moved: pd.Series) -> pd.Series:
+        def one(text: bytes, places: np.ndarray | None) -> bytes:
+            if places is None or not len(places):
+                return text
+            out = np.frombuffer(text, dtype=np.uint8).copy()
+            out[places // CLASSES] = places % CLASSES
+            return out.tobytes()
+
+        return pd.Series([one(*pair) for pair in zip(classes, moved)], dtype=object)
+
+    move.__annotations__ = {"classes": pd.Series, "moved": pd.Series, "return": pd.Series}
+    return F.pandas_udf(move, "binary")(classes, moved)
+
+
+def class_logs(classes: Column, transitions: np.ndarray, masses: np.ndarray, end: int) -> Column:
+    """Number of tokens, and log10 of their class transitions, less that of the classes' raised counts."""
+    steps = transitions - np.log10(masses)
+
+    def score(classes: pd.Series) -> pd.DataFrame:
+        found = [np.frombuffer(c, dtype=np.uint8) for c in classes]
+        logs = [float(steps[np.concatenate([[end], c[:-1]]), c].sum()) for c in found]
+        return pd.DataFrame({"n": [len(c) for c in found], "log": logs})
+
+    score.__annotations__ = {"classes": pd.Series, "return": pd.DataFrame}
+    return F.pandas_udf(score, "n bigint, log double")(classes)
 
 
 def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Learn a class bigram model from the documents where ``learn`` holds, and score all.
 
     A token's probability is that of its class after the class before it, times
-    that of its symbol in the class; for a word that shares an ending's symbol,
-    times its share of the words with that ending.  Each ending keeps a share
-    for words never seen.
+    the word's share of the raised counts in its class.  The most frequent words
+    and the word endings are clustered by exchange.  Every other word that
+    occurs ``LEAST_COUNT`` times or more then takes the class that suits its own
+    contexts best, and rarer words take that of their ending.  Each ending keeps
+    a share for words never seen.
 
     Frequent words are looked up by a table of bounded size.  The others, whose
-    number grows with the corpus, meet their counts in a join.
+    number grows with the corpus, meet their counts and classes in a join.
 
-    Returns one row per input row: ``doc_id``, ``n_tokens``, ``n_known``,
-    ``train_tokens``, ``base_score`` (the log10 probability by raised word counts
-    alone) and ``score``.  Null and empty texts consist of the end token.  With
-    nothing to learn from, every word counts as unseen.
+    Returns one row per input row, repeated ids included: ``doc_id``, ``n_tokens``,
+    ``n_known``, ``train_tokens``, ``base_score`` (the log10 probability by raised
+    word counts alone) and ``score``.  Null and empty texts consist of the end
+    token.  With nothing to learn from, every word counts as unseen.  An empty
+    table gives an empty result.
     """
     read = docs.select(
         F.monotonically_increasing_id().alias("row"),
@@ -261,34 +369,57 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     symbols = choose_symbols(vocabulary, total)
     coded = staged(code_texts(read, symbols), "coded-texts")
-    model = fit(coded.where("learn"), symbols)
-    end = symbols.common[END][0]
+    learned = coded.where("learn")
 
-    def score(codes: pd.Series) -> pd.DataFrame:
-        found = [np.frombuffer(c, dtype=np.int32) for c in codes]
-        return pd.DataFrame({"n": [len(c) for c in found], "log": [model.score(c, end) for c in found]})
+    exchanged = exchange_classes(learned, symbols)
+    by_symbol = exchanged[symbols.parents]
+    after, _ = context_counts(learned, symbols.parents, exchanged)
+    pairs = np.zeros((CLASSES, CLASSES))
+    np.add.at(pairs.T, exchanged, after)
+    contexts = word_contexts(learned, len(exchanged), by_symbol)
+    chosen = staged(best_classes(contexts, transition_logs(pairs), pairs.sum(axis=0)), "word-classes")
+    common = chosen.where("symbol >= 0").select("symbol", "class").toPandas()
+    by_symbol[common["symbol"].to_numpy(dtype=np.int64)] = common["class"].to_numpy()
 
-    score.__annotations__ = {"codes": pd.Series, "return": pd.DataFrame}
-    scored = coded.withColumn("class", F.pandas_udf(score, "n bigint, log double")("codes"))
     uncommon = vocabulary.where((F.col("n") < COMMON * total) & (F.col("word") != END))
+    own = F.when(F.col("n") >= LEAST_COUNT, F.col("class"))
+    words = staged(
+        uncommon.join(chosen.where("symbol < 0").select("word", "class"), "word", "left").select("word", "n", own.alias("class")),
+        "rare-words",
+    )
+    masses = np.bincount(by_symbol, symbols.masses, CLASSES)
+    for c, mass in words.where("class IS NOT NULL").groupBy("class").agg(F.sum(F.col("n") + F.lit(ADD))).collect():
+        masses[c] += mass
     rare = (
-        coded.select("row", F.explode("rare").alias("word"))
-        .join(uncommon, "word", "left")
+        coded.select("row", F.inline("rare"))
+        .join(words, "word", "left")
         .groupBy("row")
         .agg(
             F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(ADD))).alias("rare_log"),
             F.count("n").alias("rare_known"),
+            F.collect_list(F.col("place").cast("long") * CLASSES + F.col("class")).alias("moved"),
         )
     )
-    rare_log = F.coalesce("rare_log", F.lit(0.0))
-    known = F.col("known") - F.lit(int(total == 0)) + F.coalesce("rare_known", F.lit(0))
-    return scored.join(rare, "row", "left").select(
+    first = coded.select("row", "doc_id", "learn", "known", "common_log", classes_of_texts(F.col("codes"), by_symbol).alias("classes"))
+    classed = staged(
+        first.join(rare, "row", "left").select(
+            "doc_id",
+            "learn",
+            (F.col("known") - F.lit(int(total == 0)) + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+            (F.col("common_log") + F.coalesce("rare_log", F.lit(0.0))).alias("word_log"),
+            with_rare_classes(F.col("classes"), F.col("moved")).alias("classes"),
+        ),
+        "classed-texts",
+    )
+    transitions = transition_logs(class_pairs(classed.where("learn")))
+    end = int(by_symbol[symbols.common[END][0]])
+    scored = classed.withColumn("class", class_logs(F.col("classes"), transitions, np.maximum(masses, ADD), end))
+    base = F.col("word_log") - F.col("class.n") * float(np.log10(total + ADD * (distinct + 1)))
+    return scored.select(
         "doc_id",
         F.col("class.n").alias("n_tokens"),
-        known.alias("n_known"),
+        "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("all_log") + rare_log - F.col("class.n") * float(np.log10(total + ADD * (distinct + 1)))).alias(
-            "base_score"
-        ),
-        (F.col("inner_log") + rare_log + F.col("class.log")).alias("score"),
+        base.alias("base_score"),
+        (F.col("word_log") + F.col("class.log")).alias("score"),
     )

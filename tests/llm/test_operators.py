@@ -2,9 +2,11 @@
 
 import base64
 import hashlib
+import math
 import os
 import random
 import time
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -76,6 +78,19 @@ def test_exact_duplicates_keep_the_longest_original(docs, no_docs):
     assert exact_dedup.exact_duplicates(no_docs).isEmpty()
 
 
+def test_texts_that_share_a_hash_stay_apart(spark, monkeypatch):
+    source = random.Random(5)
+    texts = ["".join(source.choice("ab \n") for _ in range(source.randint(0, 6))) for _ in range(300)]
+    monkeypatch.setattr(exact_dedup, "content_hash", lambda text: F.substring(text, 1, 1).cast("binary"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {}
+    for k, text in enumerate(texts):
+        groups.setdefault("".join(text.split()), []).append((-len(text), k))
+    want = {k: (min(g)[1], len(g), min(g)[1] == k) for g in groups.values() for _, k in g}
+    got = exact_dedup.exact_duplicates(docs).collect()
+    assert {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in got} == want and len(got) == 300
+
+
 def test_similar_groups_equal_all_pairs(docs, no_docs):
     for width, percent in ((3, 90), (5, 80), (1, 50)):
         sets = {}
@@ -319,6 +334,27 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark, docs, no_docs
     assert class_model.score_texts(no_docs, learn=F.lit(True)).isEmpty()
 
 
+def test_rare_words_score_the_same_from_the_join(spark, monkeypatch):
+    """Where a word's count and class are looked up doesn't change a score, and the raised counts are those of the words."""
+    groups = [WORDS[:100], WORDS[100:200], WORDS[200:]]
+    source = random.Random(11)
+    texts = [" ".join(source.choice(groups[j % 3][: 5 + k % 95]) for j in range(source.randint(0, 40))) for k in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(class_model, "EXCHANGED", 0.005)
+    results = []
+    for share in (0, 0.004):
+        monkeypatch.setattr(class_model, "COMMON", share)
+        rows = class_model.score_texts(docs, learn=F.col("doc_id") < 250).orderBy("doc_id").collect()
+        results.append([(r["n_tokens"], r["n_known"], r["train_tokens"], r["base_score"], r["score"]) for r in rows])
+    assert all(a == pytest.approx(b) for a, b in zip(*results, strict=True))
+    counts = Counter(word for text in texts[:250] for word in [*tokens(text), b""])
+    total, distinct = sum(counts.values()), len(counts)
+    for text, row in zip(texts, results[0], strict=True):
+        words = [*tokens(text), b""]
+        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in words)
+        assert row[:4] == (len(words), sum(w in counts for w in words), total, pytest.approx(base))
+
+
 def test_public_keys_and_odd_token_headers_are_no_secrets():
     # Keys and tokens are made up for the test.
     number = b"\x02\x81\x90" + b"k" * 144
