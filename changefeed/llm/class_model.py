@@ -31,6 +31,8 @@ LEAST_COUNT = 8
 ENDING = 3
 #: Distinct words that a counting task holds before it hands them on.
 HELD_WORDS = 500_000
+#: Tokens whose contexts are counted at once; a longer text is counted alone.
+HELD_TOKENS = 200_000
 
 
 def tokens(text: str) -> list[bytes]:
@@ -232,6 +234,30 @@ def transition_logs(pairs: np.ndarray) -> np.ndarray:
     return np.log10((pairs + 10 * share) / (pairs.sum(axis=1, keepdims=True) + 10))
 
 
+def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in pieces of at most ``HELD_TOKENS`` tokens, or of one text."""
+    for batch in batches:
+        start, held = 0, 0
+        for at, codes in enumerate(batch["codes"]):
+            held += len(codes) // 4
+            if held > HELD_TOKENS and at > start:
+                yield batch.iloc[start:at]
+                start, held = at, len(codes) // 4
+        if start < len(batch):
+            yield batch.iloc[start:]
+
+
+def added_up(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and their counts, each key once."""
+    keys, places = np.unique(np.concatenate([keys for keys, _ in counted]), return_inverse=True)
+    return keys, np.bincount(places, np.concatenate([n for _, n in counted]), len(keys)).astype(np.int64)
+
+
+def named(keys: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+    """Counts by symbol and context, as rows."""
+    return pd.DataFrame({"symbol": keys // (2 * CLASSES), "word": b"", "context": keys % (2 * CLASSES), "n": n})
+
+
 def word_contexts(coded: DataFrame, exchanged: int, by_symbol: np.ndarray) -> DataFrame:
     """How often each word outside the exchange stands behind and in front of each class.
 
@@ -240,22 +266,29 @@ def word_contexts(coded: DataFrame, exchanged: int, by_symbol: np.ndarray) -> Da
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            codes = joined(batch["codes"], np.int32)
-            if not len(codes):
-                continue
-            classes = by_symbol[codes].astype(np.int64)
+        held, size = [], 0
+        for piece in pieces(batches):
+            codes = joined(piece["codes"], np.int32)
+            classes = by_symbol[codes].astype(np.int32)
             before, after = np.roll(classes, 1), np.roll(classes, -1) + CLASSES
             # The last token of a text is followed by the next text, but no word stands there.
             own = np.flatnonzero(codes >= exchanged)
             keys = np.concatenate([codes[own] * np.int64(2 * CLASSES) + side[own] for side in (before, after)])
-            keys, n = np.unique(keys, return_counts=True)
-            yield pd.DataFrame({"symbol": keys // (2 * CLASSES), "word": b"", "context": keys % (2 * CLASSES), "n": n})
-            starts = np.cumsum([0, *(len(c) // 4 for c in batch["codes"])])
-            places = [(start + r["place"], r["word"]) for start, rare in zip(starts, batch["rare"]) for r in rare]
+            held.append(np.unique(keys, return_counts=True))
+            size += len(held[-1][0])
+            if size > HELD_WORDS:
+                held = [added_up(held)]
+                size = len(held[0][0])
+                if size > HELD_WORDS // 2:
+                    yield named(*held.pop())
+                    size = 0
+            starts = np.cumsum([0, *(len(c) // 4 for c in piece["codes"])])
+            places = ((start + r["place"], r["word"]) for start, rare in zip(starts, piece["rare"]) for r in rare)
             counts = Counter((word, int(side[at])) for at, word in places for side in (before, after))
             rows = [(-1, word, context, n) for (word, context), n in counts.items()]
             yield pd.DataFrame(rows, columns=["symbol", "word", "context", "n"])
+        if held:
+            yield named(*added_up(held))
 
     found = coded.select("codes", "rare").mapInPandas(count, "symbol bigint, word binary, context bigint, n bigint")
     return found.groupBy("symbol", "word", "context").agg(F.sum("n").alias("n"))
@@ -288,7 +321,7 @@ def class_pairs(classed: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = np.zeros(CLASSES**2, dtype=np.int64)
         for batch in batches:
-            classes = joined(batch["classes"], np.uint8).astype(np.int64)
+            classes = joined(batch["classes"], np.uint8).astype(np.int32)
             totals += np.bincount(np.roll(classes, 1) * CLASSES + classes, minlength=CLASSES**2)
         yield pd.DataFrame({"pair": np.arange(CLASSES**2), "n": totals})
 

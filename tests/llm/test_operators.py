@@ -342,11 +342,13 @@ def test_rare_words_score_the_same_from_the_join(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     monkeypatch.setattr(class_model, "EXCHANGED", 0.005)
     results = []
-    for share in (0, 0.004):
+    for share, held in ((0, 10**6), (0, 50), (0.004, 50)):
         monkeypatch.setattr(class_model, "COMMON", share)
+        monkeypatch.setattr(class_model, "HELD_TOKENS", held)
+        monkeypatch.setattr(class_model, "HELD_WORDS", held)
         rows = class_model.score_texts(docs, learn=F.col("doc_id") < 250).orderBy("doc_id").collect()
         results.append([(r["n_tokens"], r["n_known"], r["train_tokens"], r["base_score"], r["score"]) for r in rows])
-    assert all(a == pytest.approx(b) for a, b in zip(*results, strict=True))
+    assert all(a == pytest.approx(b) for other in results[1:] for a, b in zip(results[0], other, strict=True))
     counts = Counter(word for text in texts[:250] for word in [*tokens(text), b""])
     total, distinct = sum(counts.values()), len(counts)
     for text, row in zip(texts, results[0], strict=True):
