@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -11,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefeed.llm.text import whole_text
-from changefeed.session import staged
+from changefeed.session import discard, staged
 
 #: One in so many documents shows which signatures are common; this steers the cost, not the result.
 SAMPLED = 16
+#: Sets are matched by a part of their index keys at a time, whose shuffle is several times as large as the texts.
+KEY_PARTS = 4
 #: Common signatures that every worker knows, at most.
 COMMON = 1 << 18
 #: Words that a worker remembers the hash of.
@@ -153,6 +156,15 @@ def common_signatures(read: DataFrame, width: int, percent: int) -> DataFrame:
     return counts.orderBy(F.desc("cost"), "key").limit(COMMON)
 
 
+def sharing_sets(index: DataFrame, part: int) -> DataFrame:
+    """``id``, ``key`` and ``first``, the most typical set, for one part of the keys that several sets have."""
+    keys = F.filter("keys", lambda key: F.pmod(key, F.lit(KEY_PARTS)) == part)
+    single = index.select("id", "typical", F.explode(keys).alias("key"))
+    center = F.max_by("id", F.struct("typical", "id"))
+    groups = single.groupBy("key").agg(center.alias("first"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    return single.join(groups.drop("sets"), "key").select("id", "key", "first")
+
+
 def compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """``pairs`` (``a``, ``b``) with the result of comparing all their shingles.
 
@@ -221,6 +233,7 @@ def pairs_around_centers(stars: DataFrame, component: DataFrame, percent: int) -
         .select("center", "d.shingle", "s", "place", (2 * F.col("place") <= F.col("limit")).alias("early")),
         "first-differences",
     )
+    discard(single)
     near = first.where("early").select(*keys, F.col("s").alias("x"), F.col("place").alias("i"))
     far = first.select(*keys, F.col("s").alias("y"), F.col("place").alias("j"))
     x, y = F.col("x"), F.col("y")
@@ -233,7 +246,9 @@ def pairs_around_centers(stars: DataFrame, component: DataFrame, percent: int) -
     unlike = near.where("not x.similar").join(far, keys).where(possible)
     mixed = near.where("x.similar").join(far.where("not y.similar"), keys).where(possible)
     ids = [F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b")]
-    return unlike.select(ids).union(mixed.select(ids)).distinct()
+    pairs = staged(unlike.select(ids).union(mixed.select(ids)).distinct(), "candidates")
+    discard(first)
+    return pairs
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -243,7 +258,7 @@ def components(links: DataFrame) -> DataFrame:
     one's own component, so long chains shorten quickly.
     """
     both = staged(links.union(links.select("b", "a")).toDF("id", "other").distinct(), "links")
-    found = both.select("id").distinct().withColumn("component", F.col("id"))
+    found = staged(both.select("id").distinct().withColumn("component", F.col("id")), "component-step")
     while True:
         around = both.join(found.select(F.col("id").alias("other"), "component"), "other").select("id", "component")
         lowest = around.union(found).groupBy("id").agg(F.min("component").alias("component"))
@@ -253,7 +268,10 @@ def components(links: DataFrame) -> DataFrame:
             lowest.join(jump, "component").select("id", F.col("further").alias("component")), "component-step"
         )
         changed = following.join(found.withColumnRenamed("component", "before"), "id").where("component <> before")
-        if changed.isEmpty():
+        settled = changed.isEmpty()
+        discard(found, lowest)
+        if settled:
+            discard(both)
             return following
         found = following
 
@@ -277,28 +295,35 @@ def similar_groups(
     """
     read = docs.select(F.col(doc_id).alias("id"), whole_text(text).alias("text"))
     common = staged(common_signatures(read, width, percent), "common-signatures")
-    sets = staged(shingle_sets(read, width, percent, common), "shingle-sets")
+    indexed = staged(shingle_sets(read, width, percent, common), "indexed-sets")
+    sets = staged(indexed.select("id", "size", "digest"), "shingle-sets")
     classes = staged(
         sets.where("size > 0").groupBy("digest").agg(F.min("id").alias("class"), F.min("size").alias("size")), "set-classes"
     )
-    index = (
-        sets.join(classes.select(F.col("class").alias("id"), "digest"), ["id", "digest"])
+    index = staged(
+        indexed.join(classes.select(F.col("class").alias("id"), "digest"), ["id", "digest"])
         .dropDuplicates(["id"])
-        .select("id", "typical", F.explode("keys").alias("key"))
+        .select("id", "typical", "keys"),
+        "set-keys",
     )
-    center = F.max_by("id", F.struct("typical", "id"))
-    groups = index.groupBy("key").agg(center.alias("first"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    shared = staged(index.join(groups.drop("sets"), "key"), "shared-keys")
+    discard(common, indexed)
+    parts = [staged(sharing_sets(index, part), "shared-keys") for part in range(KEY_PARTS)]
+    discard(index)
+    shared = reduce(DataFrame.union, parts)
     stars = staged(
         shared.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), "candidates"
     )
     wanted = shared.select("id").distinct()
     texts = staged(read.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
+    discard(*parts)
     around = staged(compared(stars, texts, width, percent), "compared-with-centers")
     links = around.where("similar").select("a", "b")
-    rest = staged(pairs_around_centers(around, components(links), percent), "candidates")
+    near = components(links)
+    rest = pairs_around_centers(around, near, percent)
     more = compared(rest, texts, width, percent).where("similar").select("a", "b")
     every = components(links.union(more))
+    # The result reads only the sets, their classes and the components; the texts and pairs would fill the disk.
+    discard(stars, texts, around, near, rest)
     known = classes.join(every.withColumnRenamed("id", "class"), "class", "left")
     component = known.select("digest", F.coalesce("component", "class").alias("component"))
     return sets.join(component, "digest", "left").select(

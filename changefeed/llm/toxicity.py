@@ -26,6 +26,8 @@ SAMPLE_TEXTS = 1500
 SAMPLE_CHARACTERS = 20_000
 #: Tokens, counted up to the longest text's, that are scored at once; a longer text is scored by itself.
 AT_ONCE = 250_000
+#: Texts whose tokens are held at once.
+TEXTS_AT_ONCE = 500
 #: Tokens of one training sequence.
 WINDOW = 64
 
@@ -206,13 +208,19 @@ def score_texts(texts: pd.Series, model: ToxicityField, known: dict[str, float])
     return pd.DataFrame({"score": scores, "spans": spans})
 
 
+def score_in_parts(texts: pd.Series, model: ToxicityField, known: dict[str, float]) -> pd.DataFrame:
+    """As :func:`score_texts`, but holding the tokens of few texts at once: they take many times the texts' memory."""
+    parts = [texts.iloc[k : k + TEXTS_AT_ONCE] for k in range(0, len(texts), TEXTS_AT_ONCE)] or [texts]
+    return pd.concat([score_texts(part, model, known) for part in parts], ignore_index=True)
+
+
 def toxicity_of(text: str | Column, model: ToxicityField) -> Column:
     """``score`` and ``spans`` of a text column, as :func:`score_toxicity` gives them."""
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known: dict[str, float] = {}
         for batch in batches:
-            yield score_texts(batch, model, known)
+            yield score_in_parts(batch, model, known)
 
     score.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     return F.pandas_udf(score, SCORED)(whole_text(text))
