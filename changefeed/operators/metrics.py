@@ -45,12 +45,15 @@ def window_metrics(
     )
 
 
-def batch_watermarks(df: DataFrame, batch_col: str, time: str = "event_time", delay_seconds: int = 600) -> DataFrame:
+def batch_watermarks(
+    df: DataFrame, batch_col: str, time: str = "event_time", delay_seconds: int = 600, lag: int = 2
+) -> DataFrame:
     """Per batch: its index, the late-drop threshold and the final emit threshold.
 
     Returns ``batch_col, batch_index, drop_before, emit_until`` where a row of
     the batch is late when its window_end <= ``drop_before`` (null: none) and
-    a window is emitted when its end <= ``emit_until``.
+    a window is emitted when its end <= ``emit_until``.  The late filter lags by
+    ``lag`` batches: two, or one if the query came to rest after every batch.
     """
     per_batch = df.groupBy(batch_col).agg(F.max(time).alias("_max"))
     order = Window.orderBy(batch_col)
@@ -65,16 +68,21 @@ def batch_watermarks(df: DataFrame, batch_col: str, time: str = "event_time", de
     return running.select(
         batch_col,
         "batch_index",
-        (F.lag("_seen", 2).over(order) - delay).alias("drop_before"),
+        (F.lag("_seen", lag).over(order) - delay).alias("drop_before"),
         (F.col("_final") - delay).alias("emit_until"),
     )
 
 
 def tag_late_rows(
-    df: DataFrame, batch_col: str, time: str = "event_time", size: str = "5 minutes", delay_seconds: int = 600
+    df: DataFrame,
+    batch_col: str,
+    time: str = "event_time",
+    size: str = "5 minutes",
+    delay_seconds: int = 600,
+    lag: int = 2,
 ) -> DataFrame:
     """``df`` with ``window_start``, ``window_end``, ``drop_before``, ``emit_until`` and ``late``."""
-    marks = batch_watermarks(df, batch_col, time, delay_seconds)
+    marks = batch_watermarks(df, batch_col, time, delay_seconds, lag)
     win = F.window(F.col(time), size)
     tagged = df.withColumn("_w", win).join(marks, batch_col)
     return tagged.select(

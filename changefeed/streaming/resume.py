@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Offsets of one block, by which saved ranges are found.
+OFFSETS = 4096
+
+
 def resume_offsets(checkpoints: DataFrame, query_name: str, partitions: DataFrame) -> DataFrame:
     """Per topic partition: the offset a restarted query continues from.
 
@@ -42,6 +46,26 @@ def messages_from(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     return joined.drop("resume_offset").dropDuplicates(["kafka_partition", "kafka_offset"])
 
 
+def saved_messages(messages: DataFrame, checkpoints: DataFrame, query_name: str) -> DataFrame:
+    """The messages of a query's committed batches, with their ``batch_id``.
+
+    Ranges and messages meet by blocks of offsets, so a message is compared with
+    the few ranges around it, however many batches were saved.
+    """
+    ranges = checkpoints.where(
+        (F.col("query_name") == query_name) & F.col("committed") & (F.col("start_offset") < F.col("end_offset"))
+    )
+    blocks = F.sequence(F.expr(f"start_offset div {OFFSETS}"), F.expr(f"(end_offset - 1) div {OFFSETS}"))
+    placed = ranges.select("kafka_partition", "batch_id", "start_offset", "end_offset", F.explode(blocks).alias("block"))
+    offset = F.col("kafka_offset")
+    return (
+        messages.withColumn("block", F.expr(f"kafka_offset div {OFFSETS}"))
+        .join(placed, ["kafka_partition", "block"])
+        .where((offset >= F.col("start_offset")) & (offset < F.col("end_offset")))
+        .drop("block", "start_offset", "end_offset")
+    )
+
+
 def resumed_messages(messages: DataFrame, checkpoints: DataFrame, query_name: str) -> DataFrame:
     """The messages that a restarted query still has to read, with ``batch_id`` and ``rerun``.
 
