@@ -11,10 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changefeed.operators.latest import latest_per_key
 from changefeed.operators.validate import valid_events
 from changefeed.plans.metrics import status_metrics_5m_batch
-from changefeed.session import staged, use_utc
+from changefeed.session import discard, staged, use_utc
 from changefeed.sources.tables import accepted_messages, event_log
 
 TRAIN_BEFORE = dt.datetime(2026, 5, 20, tzinfo=dt.timezone.utc)
@@ -29,14 +28,15 @@ def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(accepted_messages(spark, data_dir).select(*cols))
         .filter(F.col("order_id").isNotNull() & F.col("op").isin("c", "u") & F.col("event_time").isNotNull())
     )
-    last = latest_per_key(events).select(
-        "order_id", F.col("status").alias("final_status"), F.col("event_time").alias("final_time")
-    )
-    first = latest_per_key(
-        events.withColumn("_neg", -F.unix_micros("event_time")), order=("_neg", "event_id")
-    ).select("order_id", "user_id", "amount", F.col("event_time").alias("created_time"))
+    event = F.struct("user_id", "amount", "status", "event_time")
+    earliest = F.max_by(event, F.struct(-F.unix_micros("event_time"), "event_id"))
+    latest = F.max_by(event, F.struct("event_time", "event_id"))
+    ends = events.groupBy("order_id").agg(earliest.alias("first"), latest.alias("last"))
     label = F.when(F.col("final_status") == "CANCELLED", 1.0).when(F.col("final_status") == "DELIVERED", 0.0)
-    return first.join(last, "order_id").withColumn("label", label)
+    return ends.select(
+        "order_id", "first.user_id", "first.amount", F.col("first.event_time").alias("created_time"),
+        F.col("last.status").alias("final_status"), F.col("last.event_time").alias("final_time"),
+    ).withColumn("label", label)
 
 
 def creation_features(orders: DataFrame) -> DataFrame:
@@ -67,9 +67,14 @@ def creation_features(orders: DataFrame) -> DataFrame:
 
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on finished orders created before the cut-off; score finished orders created after it."""
+    """Train on finished orders created before the cut-off; score finished orders created after it.
+
+    Orders and their features are stored, since every pass of the training reads them.
+    """
     use_utc(spark)
-    data = creation_features(order_outcomes(spark, data_dir)).filter(F.col("label").isNotNull())
+    orders = staged(order_outcomes(spark, data_dir), "order-outcomes")
+    data = staged(creation_features(orders).filter(F.col("label").isNotNull()), "order-features")
+    discard(orders)
     cut = F.lit(TRAIN_BEFORE)
     train = data.filter(F.col("created_time") < cut)
     score = data.filter(F.col("created_time") >= cut)
