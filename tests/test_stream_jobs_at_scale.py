@@ -4,7 +4,7 @@ import datetime as dt
 import json
 from pathlib import Path
 
-from changefeed.plans import streams
+from changefeed.plans import models, streams
 from changefeed.schemas import RAW_SCHEMA
 
 
@@ -32,3 +32,21 @@ def test_saved_metrics_batches_are_rebuilt_in_one(spark, tmp_path):
     assert {(r["window_start"].minute, r["order_count"]) for r in rows} == {(40, 2), (50, 1)}
     batches = list((_newest_run(spark, "resume-metrics") / "checkpoint/offsets").glob("[0-9]*"))
     assert len(batches) <= 4
+
+
+def test_a_day_of_messages_may_lie_in_several_files(spark, tmp_path):
+    days = [dt.datetime(2026, 1, day, 12) for day in (5, 6)]
+    rows = [_message(o, o, days[o % 2]) for o in range(80)]
+    spark.createDataFrame(rows, RAW_SCHEMA).repartition(4).write.parquet(f"{tmp_path}/orders_raw.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        table = streams.stream_progress_table(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {(r["batch_day"].day, r["batch_id"], r["input_rows"]) for r in table} == {(5, 0, 40), (6, 1, 40)}
+    assert len(list((_newest_run(spark, "progress") / "topic").glob("*.parquet"))) > len(days)
+
+
+def test_risk_model_reads_stored_features(spark, sf0001):
+    scored = models.cancellation_risk_model(spark, sf0001)
+    assert all("/order-features-" in file for file in scored.inputFiles())
