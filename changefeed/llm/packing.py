@@ -136,8 +136,8 @@ def tokenised_pieces(
 
     tokenise.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     pieces = F.pandas_udf(tokenise, PIECE)(whole_text(text))
-    cut_docs = docs.select(F.col(doc_id).alias("doc_id"), pieces.alias("pieces"))
-    kept = cut_docs.select("doc_id", F.inline("pieces"))
+    # In a column of its own the list would also be filtered for being empty, and for that every text encoded twice.
+    kept = docs.select(F.col(doc_id).alias("doc_id"), F.inline(pieces))
     return kept if keep_ids else kept.drop("ids")
 
 

@@ -1,8 +1,10 @@
 """What document operators hold on disk and in memory while they run."""
 
+import os
+
 import pandas as pd
 
-from changefeed.llm import jaccard, toxicity
+from changefeed.llm import jaccard, packing, toxicity
 from tests.test_session import _copies
 
 
@@ -23,3 +25,9 @@ def test_few_texts_are_split_into_tokens_at_once(monkeypatch):
     monkeypatch.setattr(toxicity, "score_texts", lambda part, *a: (sizes.append(len(part)), score(part, *a))[1])
     assert toxicity.score_in_parts(texts, model, {}).equals(whole)
     assert sum(sizes) == 1201 and max(sizes) <= 500
+
+
+def test_texts_are_encoded_once_for_packing(spark):
+    docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    pieces = packing.tokenised_pieces(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", 2048, keep_ids=True)
+    assert pieces._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
