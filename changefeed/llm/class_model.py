@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changefeed.llm.sieve import may_hold, sieve_of
 from changefeed.llm.text import whole_text
 from changefeed.session import staged
 
@@ -19,6 +20,9 @@ END = b"\n"
 #: Added to every count of a word.
 ADD = 0.1
 CLASSES = 64
+#: Contexts of a word: a class before it, a class after it, and from ``PAIRS`` on a class on either side.
+PAIRS = 2 * CLASSES
+CONTEXTS = PAIRS + CLASSES**2
 #: Rounds of counting contexts and exchanging symbols between classes.
 ROUNDS = 4
 #: A word is looked up where it stands if it makes up this share of the tokens, so there are a million of them at most.
@@ -119,32 +123,34 @@ def choose_symbols(vocabulary: DataFrame, total: int) -> Symbols:
     return symbols
 
 
-CODED = "row bigint, learn boolean, codes binary, known bigint, common_log double, rare array<struct<place:int,word:binary>>"
+CODED = "row bigint, learn boolean, codes binary, known bigint, common_log double, place array<int>, word array<binary>"
 
 
 def code_texts(read: DataFrame, symbols: Symbols) -> DataFrame:
-    """Each text as the symbols of its tokens, with the places of its rare words.
+    """Each text as the symbols of its tokens, with its rare words and their places.
 
     ``common_log`` sums the log10 of the raised counts of the common tokens.
     """
-    shared = read.sparkSession.sparkContext.broadcast((symbols.common, symbols.endings))
+    numbers = {word: k for k, word in enumerate(symbols.common)}
+    symbol_of = np.array([symbol for symbol, _ in symbols.common.values()], dtype=np.int32)
+    log_of = np.array([log for _, log in symbols.common.values()])
+    shared = read.sparkSession.sparkContext.broadcast((numbers, symbol_of, log_of, symbols.endings))
     schema = f"doc_id {read.schema['doc_id'].dataType.simpleString()}, {CODED}"
-    columns = ["doc_id", "row", "learn", "codes", "known", "common_log", "rare"]
+    columns = ["doc_id", "row", "learn", "codes", "known", "common_log", "place", "word"]
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        common, endings = shared.value
+        numbers, symbol_of, log_of, endings = shared.value
         for batch in batches:
             out = []
             for row, text_id, learn, text in zip(batch["row"], batch["doc_id"], batch["learn"], batch["text"]):
                 words = [*tokens(text), END]
-                found = [common.get(word) for word in words]
-                rare = []
-                if None in found:
-                    rare = [(place, word) for place, (word, f) in enumerate(zip(words, found)) if f is None]
-                    found = [f or (endings.get(word[-ENDING:], 0), 0.0) for word, f in zip(words, found)]
-                codes = np.array([f[0] for f in found], dtype=np.int32)
-                logs = sum(f[1] for f in found)
-                out.append((text_id, row, learn, codes.tobytes(), len(words) - len(rare), logs, rare))
+                held = np.array([numbers.get(word, -1) for word in words])
+                codes = symbol_of[held]
+                places = np.flatnonzero(held < 0)
+                rare = [words[place] for place in places]
+                codes[places] = [endings.get(word[-ENDING:], 0) for word in rare]
+                logs = float(sum(log_of[held[held >= 0]].tolist()))
+                out.append((text_id, row, learn, codes.tobytes(), len(words) - len(rare), logs, places, rare))
             yield pd.DataFrame(out, columns=columns)
 
     return read.mapInPandas(code, schema)
@@ -258,15 +264,18 @@ def named(keys: np.ndarray, n: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"symbol": keys // (2 * CLASSES), "word": b"", "context": keys % (2 * CLASSES), "n": n})
 
 
-def word_contexts(coded: DataFrame, exchanged: int, by_symbol: np.ndarray) -> DataFrame:
+def word_contexts(coded: DataFrame, exchanged: int, by_symbol: np.ndarray, classed: DataFrame) -> DataFrame:
     """How often each word outside the exchange stands behind and in front of each class.
 
-    A frequent word is named by its ``symbol``, a rare one by ``word``.  ``context``
-    is the class before a word, or ``CLASSES`` and the class after it.
+    A frequent word is named by its ``symbol``, a rare one by ``word``; of the rare
+    ones, those of ``classed`` are counted, and few others.  ``context`` is the class
+    before a word, or ``CLASSES`` and the class after it.  A rare word seldom meets
+    the same class twice, so both its neighbours are one context, from ``PAIRS`` on.
     """
+    sought = sieve_of(classed, "word")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
+        among, held, size = sought.value, [], 0
         for piece in pieces(batches):
             codes = joined(piece["codes"], np.int32)
             classes = by_symbol[codes].astype(np.int32)
@@ -283,34 +292,42 @@ def word_contexts(coded: DataFrame, exchanged: int, by_symbol: np.ndarray) -> Da
                     yield named(*held.pop())
                     size = 0
             starts = np.cumsum([0, *(len(c) // 4 for c in piece["codes"])])
-            places = ((start + r["place"], r["word"]) for start, rare in zip(starts, piece["rare"]) for r in rare)
-            counts = Counter((word, int(side[at])) for at, word in places for side in (before, after))
+            both = PAIRS + before * CLASSES + after - CLASSES
+            around = (both[start + places].tolist() for start, places in zip(starts, piece["place"]))
+            met = (pair for words, contexts in zip(piece["word"], around) for pair in zip(words, contexts))
+            counts = Counter(pair for pair in met if may_hold(among, pair[0]))
             rows = [(-1, word, context, n) for (word, context), n in counts.items()]
             yield pd.DataFrame(rows, columns=["symbol", "word", "context", "n"])
         if held:
             yield named(*added_up(held))
 
-    found = coded.select("codes", "rare").mapInPandas(count, "symbol bigint, word binary, context bigint, n bigint")
+    found = coded.select("codes", "place", "word").mapInPandas(count, "symbol bigint, word binary, context bigint, n bigint")
     return found.groupBy("symbol", "word", "context").agg(F.sum("n").alias("n"))
 
 
 def best_classes(contexts: DataFrame, transitions: np.ndarray, sizes: np.ndarray) -> DataFrame:
     """Give each word the class in which its contexts are likeliest: ``symbol``, ``word``, ``class``.
 
-    A word has at most two contexts for each class, so its list is short.
+    A word has at most one context for each class or pair of classes around it, so
+    its list is short.
     """
     likelihoods = np.concatenate([transitions, transitions.T])
     in_class = np.log10(sizes + 1)
 
     def best(packed: pd.Series) -> pd.Series:
         flat = np.concatenate([*packed, np.zeros(0, np.int64)]).astype(np.int64)
-        table = np.zeros((len(packed), 2 * CLASSES))
-        table[np.repeat(np.arange(len(packed)), packed.map(len)), flat % (2 * CLASSES)] = flat // (2 * CLASSES)
+        n, context = np.divmod(flat, CONTEXTS)
+        first = np.repeat(np.arange(len(packed)), packed.map(len)) * (2 * CLASSES)
+        both = context >= PAIRS
+        before, after = np.divmod(context[both] - PAIRS, CLASSES)
+        places = np.concatenate([(first + context)[~both], first[both] + before, first[both] + CLASSES + after])
+        table = np.bincount(places, np.concatenate([n[~both], n[both], n[both]]), len(packed) * 2 * CLASSES)
+        table = table.reshape(-1, 2 * CLASSES)
         n = table[:, :CLASSES].sum(axis=1, keepdims=True)
         return pd.Series((table @ likelihoods - n * in_class).argmax(axis=1))
 
     best.__annotations__ = {"packed": pd.Series, "return": pd.Series}
-    packed = F.collect_list(F.col("n") * (2 * CLASSES) + F.col("context"))
+    packed = F.collect_list(F.col("n") * CONTEXTS + F.col("context"))
     grouped = contexts.groupBy("symbol", "word").agg(packed.alias("packed"))
     return grouped.select("symbol", "word", F.pandas_udf(best, "int")("packed").alias("class"))
 
@@ -409,12 +426,12 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     after, _ = context_counts(learned, symbols.parents, exchanged)
     pairs = np.zeros((CLASSES, CLASSES))
     np.add.at(pairs.T, exchanged, after)
-    contexts = word_contexts(learned, len(exchanged), by_symbol)
+    uncommon = vocabulary.where((F.col("n") < COMMON * total) & (F.col("word") != END))
+    contexts = word_contexts(learned, len(exchanged), by_symbol, uncommon.where(F.col("n") >= LEAST_COUNT))
     chosen = staged(best_classes(contexts, transition_logs(pairs), pairs.sum(axis=0)), "word-classes")
     common = chosen.where("symbol >= 0").select("symbol", "class").toPandas()
     by_symbol[common["symbol"].to_numpy(dtype=np.int64)] = common["class"].to_numpy()
 
-    uncommon = vocabulary.where((F.col("n") < COMMON * total) & (F.col("word") != END))
     own = F.when(F.col("n") >= LEAST_COUNT, F.col("class"))
     words = staged(
         uncommon.join(chosen.where("symbol < 0").select("word", "class"), "word", "left").select("word", "n", own.alias("class")),
@@ -424,7 +441,7 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     for c, mass in words.where("class IS NOT NULL").groupBy("class").agg(F.sum(F.col("n") + F.lit(ADD))).collect():
         masses[c] += mass
     rare = (
-        coded.select("row", F.inline("rare"))
+        coded.select("row", F.inline(F.arrays_zip("place", "word")))
         .join(words, "word", "left")
         .groupBy("row")
         .agg(

@@ -2,9 +2,10 @@
 
 import os
 
+import numpy as np
 import pandas as pd
 
-from changefeed.llm import jaccard, packing, toxicity
+from changefeed.llm import class_model, jaccard, packing, toxicity
 from tests.test_session import _copies
 
 
@@ -31,3 +32,13 @@ def test_texts_are_encoded_once_for_packing(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     pieces = packing.tokenised_pieces(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", 2048, keep_ids=True)
     assert pieces._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_contexts_are_counted_only_for_words_with_a_class(spark):
+    codes = np.array([1, 0, 2, 0, 1], dtype=np.int32).tobytes()
+    schema = "codes binary, place array<int>, word array<binary>"
+    coded = spark.createDataFrame([(codes, [1, 3], [b"often", b"once"])], schema)
+    classed = spark.createDataFrame([(b"often",)], "word binary")
+    found = class_model.word_contexts(coded, 3, np.array([5, 6, 7]), classed).collect()
+    around = class_model.PAIRS + 6 * class_model.CLASSES + 7
+    assert [(r["symbol"], bytes(r["word"]), r["context"], r["n"]) for r in found] == [(-1, b"often", around, 1)]
