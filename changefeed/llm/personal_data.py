@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ USUAL_TEXTS = 1
 DISCLOSURE = 0.8
 #: Distinct terms that a counting task holds before it hands them on.
 HELD_TERMS = 500_000
+#: Terms that it hands on in one row, unless they are those of one text.
+LISTED_TERMS = 1_000
 
 #: Marks that belong to no term when they stand at its ends.
 MARKS = r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~"""
@@ -130,34 +133,53 @@ def _scan(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"text_id": texts.map(text_id), "spans": spans, "near": near})
 
 
-def count_texts(read: DataFrame, terms: DataFrame, copied: DataFrame) -> DataFrame:
-    """In how many distinct texts each of ``terms`` occurs, where ``copied`` has the ids of texts that occur repeatedly.
+def term_lists(read: DataFrame, terms: DataFrame, copied: DataFrame) -> DataFrame:
+    """Lists of ``terms`` and of the number of texts that hold each: ``source``, ``term``, ``n``.
 
-    Only texts that may have copies are told apart by their id, so all others
-    are added up where they are read.
+    ``copied`` has the ids of texts that occur repeatedly.  Such a text has one
+    list, whose ``source`` its copies share.  All others are added up where they
+    are read.
     """
     sought, repeated = sieve_of(terms, "term"), sieve_of(copied, "text_id")
 
-    def counted(counts: Counter) -> pd.DataFrame:
-        rows = [(term.decode(), copy, n) for (term, copy), n in counts.items()]
-        return pd.DataFrame(rows, columns=["term", "copy", "n"])
-
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         among, copies = sought.value, repeated.value
-        counts: Counter[tuple[bytes, bytes | None]] = Counter()
+        counts: Counter[bytes] = Counter()
+        part, sums = TaskContext.get().partitionId(), 0
+
+        def added_up() -> pd.DataFrame:
+            nonlocal sums
+            found = list(counts.items())
+            lists = [found[k : k + LISTED_TERMS] for k in range(0, len(found), LISTED_TERMS)]
+            rows = [
+                (f"{part}:{sums + k}".encode(), [term.decode() for term, _ in some], [n for _, n in some])
+                for k, some in enumerate(lists)
+            ]
+            sums += len(rows)
+            counts.clear()
+            return pd.DataFrame(rows, columns=["source", "term", "n"])
+
         for batch in batches:
+            lists = []
             for text in batch["text"]:
                 key = text_id(text)
-                copy = key if may_hold(copies, key) else None
-                counts.update((term, copy) for term in terms_of(text) if may_hold(among, term))
+                held = [term for term in terms_of(text) if may_hold(among, term)]
+                if may_hold(copies, key):
+                    lists.append((key, [term.decode() for term in held], [1] * len(held)))
+                else:
+                    counts.update(held)
                 if len(counts) >= HELD_TERMS:
-                    yield counted(counts)
-                    counts.clear()
-        yield counted(counts)
+                    yield added_up()
+            yield pd.DataFrame(lists, columns=["source", "term", "n"])
+        yield added_up()
 
-    partial = read.select("text").mapInPandas(count, "term string, copy binary, n bigint")
-    once = F.when(F.col("copy").isNull(), F.col("n")).otherwise(1)
-    return partial.groupBy("term", "copy").agg(F.sum("n").alias("n")).groupBy("term").agg(F.sum(once).alias("texts"))
+    return read.select("text").mapInPandas(count, "source binary, term array<string>, n array<bigint>")
+
+
+def count_texts(read: DataFrame, terms: DataFrame, copied: DataFrame) -> DataFrame:
+    """In how many distinct texts each of ``terms`` occurs, where ``copied`` has the ids of texts that occur repeatedly."""
+    lists = term_lists(read, terms, copied).dropDuplicates(["source"])
+    return lists.select(F.inline(F.arrays_zip("term", "n"))).groupBy("term").agg(F.sum("n").alias("texts"))
 
 
 def revealing_terms(found: DataFrame, read: DataFrame) -> DataFrame:

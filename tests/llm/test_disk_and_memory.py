@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pandas as pd
 
-from changefeed.llm import class_model, jaccard, packing, toxicity
+from changefeed.llm import class_model, jaccard, packing, personal_data, toxicity
 from tests.test_session import _copies
 
 
@@ -34,6 +34,17 @@ def test_texts_are_encoded_once_for_packing(spark):
     assert pieces._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
 
 
+def test_terms_of_repeated_texts_are_handed_on_as_lists(spark):
+    texts = ["one two three", "one two three", "two four", "two five"]
+    read = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
+    terms = spark.createDataFrame([("one",), ("two",), ("three",), ("four",)], "term string")
+    copied = spark.createDataFrame([(personal_data.text_id(texts[0]),)], "text_id binary")
+    lists = [(sorted(zip(r["term"], r["n"]))) for r in personal_data.term_lists(read, terms, copied).collect()]
+    assert sorted(lists) == [[("four", 1), ("two", 2)], *2 * [[("one", 1), ("three", 1), ("two", 1)]]]
+    counts = {r["term"]: r["texts"] for r in personal_data.count_texts(read, terms, copied).collect()}
+    assert counts == {"one": 1, "two": 3, "three": 1, "four": 1}
+
+
 def test_contexts_are_counted_only_for_words_with_a_class(spark):
     codes = np.array([1, 0, 2, 0, 1], dtype=np.int32).tobytes()
     schema = "codes binary, place array<int>, word array<binary>"
