@@ -17,7 +17,10 @@ from changefeed.session import discard, staged
 #: One in so many documents shows which signatures are common; this steers the cost, not the result.
 SAMPLED = 16
 #: Sets are matched by a part of their index keys at a time, whose shuffle is several times as large as the texts.
-KEY_PARTS = 4
+KEY_PARTS = 8
+#: So few pairs, or shingles that pairs differ in, are never dealt with in parts.
+FEW_PAIRS = 1 << 14
+FEW_DIFFERENCES = 1 << 20
 #: Common signatures that every worker knows, at most.
 COMMON = 1 << 18
 #: Words that a worker remembers the hash of.
@@ -156,10 +159,17 @@ def common_signatures(read: DataFrame, width: int, percent: int) -> DataFrame:
     return counts.orderBy(F.desc("cost"), "key").limit(COMMON)
 
 
-def sharing_sets(index: DataFrame, part: int) -> DataFrame:
-    """``id``, ``key`` and ``first``, the most typical set, for one part of the keys that several sets have."""
+def class_keys(indexed: DataFrame, classes: DataFrame, part: int) -> DataFrame:
+    """``id``, ``typical`` and one part of the index ``keys``, for one set of each class."""
     keys = F.filter("keys", lambda key: F.pmod(key, F.lit(KEY_PARTS)) == part)
-    single = index.select("id", "typical", F.explode(keys).alias("key"))
+    kept = classes.groupBy(F.col("class").alias("id")).agg(F.min("digest").alias("kept"))
+    own = indexed.select("id", "digest", "typical", keys.alias("keys")).join(kept, "id").where("digest = kept")
+    return own.dropDuplicates(["id"]).select("id", "typical", "keys")
+
+
+def sharing_sets(index: DataFrame) -> DataFrame:
+    """``id``, ``key`` and ``first``, the most typical set, for the keys that several sets have."""
+    single = index.select("id", "typical", F.explode("keys").alias("key"))
     center = F.max_by("id", F.struct("typical", "id"))
     groups = single.groupBy("key").agg(center.alias("first"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
     return single.join(groups.drop("sets"), "key").select("id", "key", "first")
@@ -193,6 +203,21 @@ def compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     return both.select("a", "b", result("left", "right").alias("r")).select("a", "b", "r.*")
 
 
+def in_parts(rows: DataFrame, parts: int) -> list[DataFrame]:
+    """``rows`` dealt out by their center ``a``."""
+    return [rows.where(F.pmod(F.xxhash64("a"), F.lit(parts)) == part) for part in range(parts)]
+
+
+def compared_with_centers(stars: DataFrame, texts: DataFrame, documents: int, width: int, percent: int) -> list[DataFrame]:
+    """``stars`` with the result of comparing them, in parts.
+
+    Every pair takes a text through a shuffle, so at most about half as many
+    pairs as there are documents are compared at a time.
+    """
+    parts = 1 + 2 * stars.count() // max(documents, FEW_PAIRS)
+    return [staged(compared(part, texts, width, percent), "compared-with-centers") for part in in_parts(stars, parts)]
+
+
 def pairs_around_centers(stars: DataFrame, component: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets compared with the same center that may be similar though the center didn't connect them.
 
@@ -209,28 +234,27 @@ def pairs_around_centers(stars: DataFrame, component: DataFrame, percent: int) -
         .agg(F.count(F.lit(1)).alias("sets"), F.min("similar").alias("all_similar"))
         .where((F.col("sets") > 1) & ~F.col("all_similar"))
     )
-    members = stars.join(several.select("a"), "a", "left_semi").join(component.toDF("b", "component"), "b", "left")
-    member = F.struct(
-        F.col("b").alias("id"),
-        F.coalesce("component", "b").alias("component"),
-        "similar",
-        "size",
-        F.size("differing").alias("differing"),
-    )
-    single = staged(
-        members.select(F.col("a").alias("center"), member.alias("s"), F.explode("differing").alias("shingle")), "differences"
-    )
-    keys = ["center", "shingle"]
+    members = stars.join(several.select("a"), "a", "left_semi")
+    single = staged(members.select("a", "b", F.explode("differing").alias("shingle")), "differences")
+    keys = ["a", "shingle"]
+    # A difference that no other set has only takes a place before the common ones.
+    common = single.groupBy(keys).agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     ordered = (
-        single.join(single.groupBy(keys).agg(F.count(F.lit(1)).alias("sets")), keys)
-        .groupBy("center", "s")
-        .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("differing"))
+        single.join(common, keys)
+        .groupBy("a", "b")
+        .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("common"))
+        .join(stars.withColumn("differing", F.size("differing")), ["a", "b"])
+        .join(component.toDF("b", "component"), "b", "left")
     )
+    own = F.coalesce("component", "b").alias("component")
+    member = F.struct(F.col("b").alias("id"), own, "similar", "size", "differing")
     limit = F.expr(f"{100 - percent} * s.size div {percent}")
+    place = F.col("s.differing") - F.col("among") + F.col("nth")
     first = staged(
-        ordered.select("center", "s", limit.alias("limit"), F.posexplode("differing").alias("place", "d"))
-        .where((F.col("place") <= F.col("limit")) & (F.col("d.sets") > 1))
-        .select("center", "d.shingle", "s", "place", (2 * F.col("place") <= F.col("limit")).alias("early")),
+        ordered.select("a", member.alias("s"), F.size("common").alias("among"), F.posexplode("common").alias("nth", "d"))
+        .select("a", "d.shingle", "s", place.alias("place"), limit.alias("limit"))
+        .where("place <= limit")
+        .select("a", "shingle", "s", "place", (2 * F.col("place") <= F.col("limit")).alias("early")),
         "first-differences",
     )
     discard(single)
@@ -251,6 +275,20 @@ def pairs_around_centers(stars: DataFrame, component: DataFrame, percent: int) -
     return pairs
 
 
+def pairs_left_apart(around: DataFrame, component: DataFrame, shingles: int, percent: int) -> DataFrame:
+    """The pairs around all centers.
+
+    The shuffles of the differences can outgrow the texts, so the centers take
+    turns: about one difference for every 8 of all ``shingles`` is dealt with at a time.
+    """
+    differences = around.agg(F.sum(F.size("differing"))).first()[0] or 0
+    parts = 1 + differences // max(shingles // 8, FEW_DIFFERENCES)
+    found = [pairs_around_centers(part, component, percent) for part in in_parts(around, parts)]
+    pairs = staged(reduce(DataFrame.union, found).distinct(), "candidates")
+    discard(*found)
+    return pairs
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id that links reach, for all linked ids.
 
@@ -300,15 +338,13 @@ def similar_groups(
     classes = staged(
         sets.where("size > 0").groupBy("digest").agg(F.min("id").alias("class"), F.min("size").alias("size")), "set-classes"
     )
-    index = staged(
-        indexed.join(classes.select(F.col("class").alias("id"), "digest"), ["id", "digest"])
-        .dropDuplicates(["id"])
-        .select("id", "typical", "keys"),
-        "set-keys",
-    )
-    discard(common, indexed)
-    parts = [staged(sharing_sets(index, part), "shared-keys") for part in range(KEY_PARTS)]
-    discard(index)
+    discard(common)
+    parts = []
+    for part in range(KEY_PARTS):
+        index = staged(class_keys(indexed, classes, part), "set-keys")
+        parts.append(staged(sharing_sets(index), "shared-keys"))
+        discard(index)
+    discard(indexed)
     shared = reduce(DataFrame.union, parts)
     stars = staged(
         shared.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), "candidates"
@@ -316,14 +352,16 @@ def similar_groups(
     wanted = shared.select("id").distinct()
     texts = staged(read.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
     discard(*parts)
-    around = staged(compared(stars, texts, width, percent), "compared-with-centers")
+    documents, shingles = sets.agg(F.count(F.lit(1)), F.sum("size")).first()
+    results = compared_with_centers(stars, texts, documents, width, percent)
+    around = reduce(DataFrame.union, results)
     links = around.where("similar").select("a", "b")
     near = components(links)
-    rest = pairs_around_centers(around, near, percent)
+    rest = pairs_left_apart(around, near, shingles or 0, percent)
     more = compared(rest, texts, width, percent).where("similar").select("a", "b")
     every = components(links.union(more))
     # The result reads only the sets, their classes and the components; the texts and pairs would fill the disk.
-    discard(stars, texts, around, near, rest)
+    discard(stars, texts, *results, near, rest)
     known = classes.join(every.withColumnRenamed("id", "class"), "class", "left")
     component = known.select("digest", F.coalesce("component", "class").alias("component"))
     return sets.join(component, "digest", "left").select(

@@ -1,9 +1,11 @@
 """What document operators hold on disk and in memory while they run."""
 
 import os
+import random
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from changefeed.llm import class_model, jaccard, packing, personal_data, toxicity
 from tests.test_session import _copies
@@ -19,6 +21,33 @@ def test_grouping_keeps_no_texts_or_pairs(spark):
     assert {(r["doc_id"], r["component_id"]) for r in groups.collect()} == {(1, 1), (2, 1), (3, 3), (4, 1)}
 
 
+def test_grouping_holds_keys_and_differences_in_parts(spark, monkeypatch):
+    """The texts are changed copies of a few originals, made up for the test."""
+    source = random.Random(11)
+    texts = []
+    for original in range(6):
+        words = [f"o{original}w{k}" for k in range(80)]
+        for edits in range(10):
+            places = source.sample(range(80), edits)
+            texts.append(" ".join(f"{w}e{edits}" if k in places else w for k, w in enumerate(words)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = {(r["doc_id"], r["component_id"]) for r in jaccard.similar_groups(docs).collect()}
+    held, staged = {"set-keys": [], "differences": []}, jaccard.staged
+
+    def counted(df, job):
+        copy = staged(df, job)
+        if job in held:
+            held[job].append(copy.select(F.explode("keys")).count() if job == "set-keys" else copy.count())
+        return copy
+
+    monkeypatch.setattr(jaccard, "staged", counted)
+    monkeypatch.setattr(jaccard, "FEW_PAIRS", 1, raising=False)
+    monkeypatch.setattr(jaccard, "FEW_DIFFERENCES", 600, raising=False)
+    assert {(r["doc_id"], r["component_id"]) for r in jaccard.similar_groups(docs).collect()} == want
+    for rows in held.values():
+        assert 0 < 2 * max(rows) < sum(rows)
+
+
 def test_few_texts_are_split_into_tokens_at_once(monkeypatch):
     model = toxicity.ToxicityField(bias=-1.0)
     texts = pd.Series([f"word{k} " * (k % 5) for k in range(1201)])
